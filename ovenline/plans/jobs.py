@@ -297,3 +297,120 @@ def within_delivery_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_outside_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.orders_outside_area(inputs.orders(spark, data_dir))
+
+
+# ---------------------------------------------------------------- hopping windows
+
+
+def _orders_with_stream_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ovenline.operators.windows import stream_time
+
+    return stream_time(inputs.orders(spark, data_dir, with_arrival=True), ["msg_time", "msg_offset"])
+
+
+def hopping_window_metrics(spark: SparkSession, data_dir: str, size="PT1M", hop="PT1S", grace="PT1M") -> DataFrame:
+    """Order count and revenue per 60 s window every second, late orders dropped per window."""
+    from ovenline.operators.windows import hopping_window_metrics as hopping
+
+    return hopping(_orders_with_stream_time(spark, data_dir), size, hop, grace)
+
+
+def late_order_drops(spark: SparkSession, data_dir: str, size="PT1M", hop="PT1S", grace="PT1M") -> DataFrame:
+    """Orders that arrived too late for some of their windows."""
+    from ovenline.operators.windows import late_order_drops as drops
+
+    return drops(_orders_with_stream_time(spark, data_dir), size, hop, grace)
+
+
+def window_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current and previous minute read from the stored hopping windows."""
+    from ovenline.operators.windows import window_overview as overview
+
+    return overview(hopping_window_metrics(spark, data_dir), as_of)
+
+
+# ---------------------------------------------------------------- catalogue
+
+
+def sitemap_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ovenline.operators.catalog import sitemap_urls as urls
+
+    return urls(read_table(spark, data_dir, "sitemap_docs"))
+
+
+def pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ovenline.operators.catalog import pending_pages as pending
+
+    return pending(sitemap_urls(spark, data_dir), read_table(spark, data_dir, "product_pages"))
+
+
+def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ovenline.operators.catalog import extract_products as extract
+
+    return extract(read_table(spark, data_dir, "product_pages"))
+
+
+def normalize_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ovenline.operators.catalog import normalize_products as normalize
+
+    return normalize(extract_products(spark, data_dir))
+
+
+def build_product_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Menu pages to a written catalogue (CSV and JSON lines), with reports of pending and broken pages.
+
+    Outputs go to ``out_dir`` (a new folder under the checkpoint root when
+    not given): ``csv/``, ``json/``, ``pending/`` and ``errors/``.
+    """
+    from ovenline.session import work_dir
+    from ovenline.sources.files import write_catalog
+
+    out = out_dir or work_dir(spark, "catalogue")
+    pending_pages(spark, data_dir).write.mode("overwrite").parquet(f"{out}/pending")
+    extracted = extract_products(spark, data_dir)
+    extracted.where(F.col("error").isNotNull()).select("url", "error").write.mode("overwrite").parquet(f"{out}/errors")
+    from ovenline.operators.catalog import normalize_products as normalize
+
+    normalized = normalize(spark.read.schema(extracted.schema).parquet(_stage(extracted, f"{out}/extracted")))
+    staged = spark.read.parquet(_stage(normalized, f"{out}/products"))
+    write_catalog(staged, out)
+    return staged.select("name", "description", "price", "category", "image")
+
+
+def _stage(df: DataFrame, path: str) -> str:
+    """Write an intermediate table once so later steps read it instead of recomputing it."""
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def load_menu_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Load the catalogue CSV into the product table, ids in file order.
+
+    Without ``csv_dir`` the catalogue is first built from the stored menu pages.
+    """
+    from ovenline.session import work_dir
+    from ovenline.sources.files import load_dimension_csv
+
+    if csv_dir is None:
+        out = work_dir(spark, "menu")
+        build_product_catalogue(spark, data_dir, out)
+        csv_dir = f"{out}/csv"
+    return load_dimension_csv(spark, csv_dir)
+
+
+def read_keyed_json_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Typed enriched order lines read back from ``key: {json}`` lines.
+
+    Without ``path`` the enriched lines are first published as keyed JSON lines.
+    """
+    from ovenline.session import work_dir
+    from ovenline.sources.files import read_keyed_json_lines as read_lines
+    from ovenline.sources.files import write_keyed_json_lines
+
+    if path is None:
+        path = write_keyed_json_lines(enriched_items_json(spark, data_dir), work_dir(spark, "keyed-lines"))
+    schema = (
+        "orderId string, createdAt string, product struct<id:string,name:string,category:string,image:string,price:double>, "
+        "orderItem struct<productId:string,quantity:int,price:decimal(18,2)>"
+    )
+    return read_lines(spark, path, schema)
