@@ -1,0 +1,23 @@
+"""Plain-SQL statements of what some jobs return, kept beside the jobs.
+
+Each ``sql/NAME.sql`` file states, in portable SQL over the raw tables
+registered as views under their own names, the result of the job ``NAME``
+with its default parameters. They are an executable specification: the
+tests run them on an embedded SQL engine and compare with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def statement(name: str) -> str:
+    """The SQL text stating what job ``name`` returns."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def statements() -> dict[str, str]:
+    """Every stated job, by name."""
+    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
