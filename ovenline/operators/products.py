@@ -29,8 +29,12 @@ def product_change_log(changes: DataFrame) -> DataFrame:
 
 
 def distinct_events(changes: DataFrame) -> DataFrame:
-    """Change events without tombstones or repeated deliveries (the first copy is kept)."""
-    events = changes.where(F.col("op").isin(*UPSERT_OPS, "d"))
+    """Change events without tombstones or repeated deliveries (the first copy is kept).
+
+    Events without a change time cannot be placed on the version time line
+    and start or end no version.
+    """
+    events = changes.where(F.col("op").isin(*UPSERT_OPS, "d") & F.col("ts_ms").isNotNull())
     return events.groupBy("key_id", "op", "ts_ms", "before", "after").agg(F.min("msg_offset").alias("msg_offset"))
 
 

@@ -44,7 +44,7 @@ FROM valid WHERE rn = 1
          lead(ts_ms) OVER (PARTITION BY key_id ORDER BY ts_ms, msg_offset) AS next_ts,
          lead(op) OVER (PARTITION BY key_id ORDER BY ts_ms, msg_offset) AS next_op
   FROM (SELECT key_id, op, ts_ms, before, after, min(msg_offset) AS msg_offset
-        FROM product_changes WHERE op IN ('r', 'c', 'u', 'd')
+        FROM product_changes WHERE op IN ('r', 'c', 'u', 'd') AND ts_ms IS NOT NULL
         GROUP BY key_id, op, ts_ms, before, after)
 ), v AS (
   SELECT product_id, make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(next_ts * 1000) AS valid_to, after
