@@ -383,34 +383,22 @@ def _stage(df: DataFrame, path: str) -> str:
     return path
 
 
-def load_menu_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Load the catalogue CSV into the product table, ids in file order.
-
-    Without ``csv_dir`` the catalogue is first built from the stored menu pages.
-    """
-    from ovenline.session import work_dir
+def load_menu_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load a catalogue CSV folder into the product table, ids in file order."""
     from ovenline.sources.files import load_dimension_csv
 
-    if csv_dir is None:
-        out = work_dir(spark, "menu")
-        build_product_catalogue(spark, data_dir, out)
-        csv_dir = f"{out}/csv"
     return load_dimension_csv(spark, csv_dir)
 
 
-def read_keyed_json_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Typed enriched order lines read back from ``key: {json}`` lines.
+# Record layout of published enriched order lines.
+ENRICHED_LINE_SCHEMA = (
+    "orderId string, createdAt string, product struct<id:string,name:string,category:string,image:string,price:double>, "
+    "orderItem struct<productId:string,quantity:int,price:decimal(18,2)>"
+)
 
-    Without ``path`` the enriched lines are first published as keyed JSON lines.
-    """
-    from ovenline.session import work_dir
+
+def read_keyed_json_lines(spark: SparkSession, path: str, schema: str = ENRICHED_LINE_SCHEMA) -> DataFrame:
+    """Typed records read from ``key: {json}`` lines or plain JSON lines."""
     from ovenline.sources.files import read_keyed_json_lines as read_lines
-    from ovenline.sources.files import write_keyed_json_lines
 
-    if path is None:
-        path = write_keyed_json_lines(enriched_items_json(spark, data_dir), work_dir(spark, "keyed-lines"))
-    schema = (
-        "orderId string, createdAt string, product struct<id:string,name:string,category:string,image:string,price:double>, "
-        "orderItem struct<productId:string,quantity:int,price:decimal(18,2)>"
-    )
     return read_lines(spark, path, schema)
