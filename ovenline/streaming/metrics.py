@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ovenline.operators.orders import explode_items, enrich_lines_as_of
 from ovenline.operators.tables import latest_by_key
 from ovenline.sources.feeds import decode_orders
-from ovenline.streaming.store import read_batches, write_batch
+from ovenline.streaming.store import prefer_rocksdb_state, read_batches, write_batch
 
 
 def valid_orders_stream(feed: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def _upsert_writer(path: str):
 
 def start_orders_per_minute(feed: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Order count and revenue per minute, every valid order counted however late."""
+    prefer_rocksdb_state(feed.sparkSession)
     orders = valid_orders_stream(feed)
     agg = orders.groupBy(F.date_trunc("minute", "ts").alias("bucket")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue_dec")
@@ -49,8 +50,13 @@ def read_orders_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_popular_items_approx(feed: DataFrame, versions: DataFrame, root: str, trigger: dict | None = None,
-                               rsd: float = 0.01) -> StreamingQuery:
-    """Per minute and product: exact lines and quantity, approximate distinct orders (HyperLogLog)."""
+                               rsd: float = 0.02) -> StreamingQuery:
+    """Per minute and product: exact lines and quantity, approximate distinct orders (HyperLogLog).
+
+    ``rsd`` 0.02 keeps 4096 registers per group, so 5 % is two and a half
+    standard errors while each group's sketch stays a few kilobytes.
+    """
+    prefer_rocksdb_state(feed.sparkSession)
     orders = valid_orders_stream(feed).withColumn("dt", F.to_date("ts"))
     lines = enrich_lines_as_of(explode_items(orders), versions)
     agg = lines.groupBy(

@@ -26,7 +26,7 @@ from ovenline.operators.products import product_versions
 from ovenline.operators.tables import earliest_by_key
 from ovenline.operators.windows import stream_time, window_drops
 from ovenline.sources.feeds import ORDER_COLUMNS, decode_orders, order_facts
-from ovenline.streaming.store import read_batches, write_batch
+from ovenline.streaming.store import read_batches, write_batch, prefer_rocksdb_state
 
 ORDERS_SCHEMA = (
     "id string, user_id bigint, ts timestamp, price decimal(18,2), "
@@ -145,6 +145,7 @@ def start_order_flow(spark: SparkSession, orders_stream: DataFrame, root: str, p
     ``trigger`` defaults to processing every few seconds; tests use
     ``{"availableNow": True}``.
     """
+    prefer_rocksdb_state(spark)
     paths = OrderFlowPaths(root)
     writer = OrderBatchWriter(spark, paths, product_changes_loader, windows=windows, enrich=enrich)
     q = orders_stream.writeStream.foreachBatch(writer).option("checkpointLocation", paths.checkpoint)

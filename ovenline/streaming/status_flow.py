@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ovenline.functions.time import to_timedelta
 from ovenline.operators.statuses import HISTORY_COLUMNS
 from ovenline.sources.feeds import decode_orders, decode_statuses
-from ovenline.streaming.store import read_batches, write_batch
+from ovenline.streaming.store import prefer_rocksdb_state, read_batches, write_batch
 
 RAW_SCHEMA = (
     "id string, status string, ts timestamp, msg_offset bigint, user_id bigint, "
@@ -28,6 +28,7 @@ RAW_SCHEMA = (
 
 def start_status_history(order_feed: DataFrame, status_feed: DataFrame, root: str, within=dt.timedelta(hours=2),
                          grace=dt.timedelta(hours=4), trigger: dict | None = None) -> StreamingQuery:
+    prefer_rocksdb_state(order_feed.sparkSession)
     w = to_timedelta(within)
     delay = f"{int((w + to_timedelta(grace)).total_seconds())} seconds"
     orders = decode_orders(order_feed).where(F.col("reason").isNull()).select(

@@ -5,6 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider itself.
+
+    The default provider holds every key of the state in the JVM heap; RocksDB
+    keeps it in native memory and local disk, checkpointed to the shared
+    checkpoint folder, so state can outgrow the heap.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current in (None, "", DEFAULT_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:

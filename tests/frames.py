@@ -23,8 +23,12 @@ def _cell(value):
         return value.replace(tzinfo=None)
     if isinstance(value, date):
         return datetime(value.year, value.month, value.day)
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
+        return tuple(_cell(v) for v in value.tolist())
     if hasattr(value, "item"):
         return _cell(value.item())
+    if hasattr(value, "asDict"):
+        return _cell(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_cell(v) for v in value)
     if isinstance(value, dict):
