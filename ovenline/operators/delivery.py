@@ -31,16 +31,22 @@ def route_points(eta: DataFrame, origin=(SHOP_LAT, SHOP_LON), step_s: float = 1.
 
     Seq 0 is the shop at departure, 1..n are IN_TRANSIT at fractions
     i / (n + 1), and n + 1 is DELIVERED at the destination, n being the whole
-    steps of travel. Each trip expands inside its own task.
+    steps of travel.
+
+    Every trip expands to hundreds or thousands of rows, so the (small) trip
+    table is first spread by id over a fixed number of partitions, which
+    adaptive execution does not merge back, and the expansion runs in
+    parallel instead of in the few tasks the trip table would otherwise get.
     """
     trips = eta.where(F.col("departure").isNotNull() & F.col("distance_m").isNotNull())
     n = F.floor(F.col("travel_s") / F.lit(step_s)).cast("int")
-    trips = trips.select("id", "departure", "dest_lat", "dest_lon", n.alias("n"))
+    parts = int(eta.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trips = trips.select("id", "departure", "dest_lat", "dest_lon", n.alias("n")).repartition(parts, "id")
     pts = trips.select("*", F.explode(F.sequence(F.lit(0), F.col("n") + 1)).alias("seq"))
     frac = F.col("seq") / (F.col("n") + 1)
     lat, lon = interpolate_great_circle(F.lit(origin[0]), F.lit(origin[1]), F.col("dest_lat"), F.col("dest_lon"), frac)
     last = F.col("seq") == F.col("n") + 1
-    ts = F.timestamp_micros(F.unix_micros("departure") + (F.col("seq") * F.lit(int(step_s * 1_000_000))).cast("long"))
+    ts = F.timestamp_micros(F.unix_micros("departure") + F.col("seq").cast("long") * F.lit(int(step_s * 1_000_000)))
     return pts.select(
         "id", F.col("seq").cast("int"), ts.alias("ts"),
         F.when(F.col("seq") == 0, F.lit(origin[0])).when(last, F.col("dest_lat")).otherwise(lat).alias("lat"),

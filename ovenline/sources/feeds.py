@@ -50,7 +50,11 @@ def decode_orders(feed: DataFrame) -> DataFrame:
     bad_created_at, bad_user_id.
     """
     j = F.from_json("payload", ORDER_PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = feed.select("msg_offset", "msg_key", "msg_time", "payload", j.alias("j"))
+    # A filter on ``reason`` would otherwise be pushed below this projection
+    # with the parse substituted into the predicate once per field it reads;
+    # the payload is parsed once when it comes out of a one-element generator,
+    # which predicates on its output cannot pass.
+    df = feed.select("msg_offset", "msg_key", "msg_time", "payload", F.explode(F.array(j)).alias("j"))
     ts = event_time(F.col("j.createdAt"))
     user_id = F.when(F.col("j.userId").rlike(INTEGER_TEXT), F.col("j.userId").try_cast("bigint"))
     reason = (

@@ -44,8 +44,7 @@ def scratch() -> str:
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = build_session("local[8]", shuffle_partitions=8, app="ovenline-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
