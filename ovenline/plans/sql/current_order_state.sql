@@ -1,54 +1,5 @@
 -- Latest status version per order at 2026-05-05 14:30 UTC.
-WITH orders AS (
-WITH parsed AS (
-  SELECT msg_offset, msg_time, payload,
-         payload->>'id' AS id,
-         payload->>'createdAt' AS created_text,
-         payload->>'userId' AS user_text,
-         payload->>'price' AS price_text,
-         json_extract(payload, '$.items') AS items,
-         payload->>'deliveryLat' AS lat_text,
-         payload->>'deliveryLon' AS lon_text
-  FROM order_feed
-  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-), typed AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(created_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-              THEN date_trunc('millisecond', try_cast(replace(created_text, 'T', ' ') AS TIMESTAMP)) END AS ts,
-         CASE WHEN regexp_full_match(user_text, '-?[0-9]+') THEN try_cast(user_text AS BIGINT) END AS user_id
-  FROM parsed
-), valid AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time, msg_offset) AS rn
-  FROM typed WHERE id IS NOT NULL AND ts IS NOT NULL AND user_id IS NOT NULL
-)
-SELECT id, user_id, ts,
-       round(try_cast(price_text AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS price,
-       CASE WHEN json_type(items) = 'ARRAY' THEN json_array_length(items) ELSE 0 END::INTEGER AS products_ordered,
-       coalesce((SELECT sum(try_cast(json_extract_string(x, '$.quantity') AS INTEGER))
-                 FROM unnest(CASE WHEN json_type(items) = 'ARRAY' THEN json_extract(items, '$[*]') END) AS t(x)), 0)::INTEGER
-         AS total_quantity,
-       try_cast(lat_text AS DOUBLE) AS delivery_lat,
-       try_cast(lon_text AS DOUBLE) AS delivery_lon,
-       CAST(ts AS DATE) AS dt,
-       msg_offset
-FROM valid WHERE rn = 1
-), st AS (
-  SELECT coalesce(order_id, msg_key) AS id, upper(trim(status)) AS status,
-         CASE WHEN regexp_full_match(updated_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-              THEN date_trunc('millisecond', try_cast(replace(updated_at, 'T', ' ') AS TIMESTAMP)) END AS ts,
-         msg_offset
-  FROM status_feed
-), versions AS (
-  SELECT id, status, ts, min(msg_offset) AS seq FROM st
-  WHERE status IN ('PLACED_ORDER', 'ORDER_CONFIRMED', 'BEING_PREPARED', 'BEING_COOKED', 'OUT_FOR_DELIVERY', 'DELIVERED')
-    AND ts IS NOT NULL
-  GROUP BY id, status, ts
-), hist AS (
-  SELECT v.id, o.user_id, v.status, o.price, v.ts, v.seq, CAST(v.ts AS DATE) AS dt
-  FROM versions v JOIN orders o ON o.id = v.id
-   AND v.ts BETWEEN o.ts - INTERVAL 2 HOUR AND o.ts + INTERVAL 2 HOUR
-)
 SELECT id, user_id, status, price, ts, seq FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) AS rn
-  FROM hist WHERE ts <= TIMESTAMP '2026-05-05 14:30:00'
+  FROM (<<orders_enriched_upsert>>) WHERE ts <= TIMESTAMP '2026-05-05 14:30:00'
 ) WHERE rn = 1

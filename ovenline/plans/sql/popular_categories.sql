@@ -1,64 +1,6 @@
 -- Top five categories of the minute before 14:30 UTC, ranked by line count.
 WITH lines AS (
-WITH orders AS (
-WITH parsed AS (
-  SELECT msg_offset, msg_time, payload,
-         payload->>'id' AS id,
-         payload->>'createdAt' AS created_text,
-         payload->>'userId' AS user_text,
-         payload->>'price' AS price_text,
-         json_extract(payload, '$.items') AS items,
-         payload->>'deliveryLat' AS lat_text,
-         payload->>'deliveryLon' AS lon_text
-  FROM order_feed
-  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-), typed AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(created_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-              THEN date_trunc('millisecond', try_cast(replace(created_text, 'T', ' ') AS TIMESTAMP)) END AS ts,
-         CASE WHEN regexp_full_match(user_text, '-?[0-9]+') THEN try_cast(user_text AS BIGINT) END AS user_id
-  FROM parsed
-), valid AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time, msg_offset) AS rn
-  FROM typed WHERE id IS NOT NULL AND ts IS NOT NULL AND user_id IS NOT NULL
-)
-SELECT id, user_id, ts,
-       round(try_cast(price_text AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS price,
-       CASE WHEN json_type(items) = 'ARRAY' THEN json_array_length(items) ELSE 0 END::INTEGER AS products_ordered,
-       coalesce((SELECT sum(try_cast(json_extract_string(x, '$.quantity') AS INTEGER))
-                 FROM unnest(CASE WHEN json_type(items) = 'ARRAY' THEN json_extract(items, '$[*]') END) AS t(x)), 0)::INTEGER
-         AS total_quantity,
-       try_cast(lat_text AS DOUBLE) AS delivery_lat,
-       try_cast(lon_text AS DOUBLE) AS delivery_lon,
-       CAST(ts AS DATE) AS dt,
-       msg_offset
-FROM valid WHERE rn = 1
-), raw AS (
-  SELECT o.id, o.ts, o.dt, json_extract(f.payload, '$.items') AS items
-  FROM orders o JOIN order_feed f ON f.msg_offset = o.msg_offset
-), lines AS (
-  SELECT id AS order_id, ts, dt, (t.i - 1)::INTEGER AS line_no, t.x
-  FROM raw, unnest(json_extract(items, '$[*]')) WITH ORDINALITY AS t(x, i)
-  WHERE json_type(items) = 'ARRAY'
-), ev AS (
-  SELECT key_id AS product_id, ts_ms, op, after,
-         lead(ts_ms) OVER (PARTITION BY key_id ORDER BY ts_ms, msg_offset) AS next_ts,
-         lead(op) OVER (PARTITION BY key_id ORDER BY ts_ms, msg_offset) AS next_op
-  FROM (SELECT key_id, op, ts_ms, before, after, min(msg_offset) AS msg_offset
-        FROM product_changes WHERE op IN ('r', 'c', 'u', 'd') AND ts_ms IS NOT NULL
-        GROUP BY key_id, op, ts_ms, before, after)
-), v AS (
-  SELECT product_id, make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(next_ts * 1000) AS valid_to, after
-  FROM ev WHERE op IN ('r', 'c', 'u')
-)
-SELECT l.order_id, l.line_no, l.ts, l.dt, v.product_id,
-       v.after.name AS product_name, v.after.category AS product_category, v.after.image AS product_image,
-       v.after.price AS product_price,
-       try_cast(json_extract_string(l.x, '$.quantity') AS INTEGER) AS quantity,
-       round(try_cast(json_extract_string(l.x, '$.price') AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS line_price
-FROM lines l JOIN v
-  ON v.product_id = try_cast(json_extract_string(l.x, '$.productId') AS BIGINT)
- AND v.valid_from <= l.ts AND (v.valid_to IS NULL OR l.ts < v.valid_to)
+<<order_items_enrich>>
 ), agg AS (
   SELECT product_category AS category, count(*) AS lines, count(DISTINCT order_id) AS orders,
          sum(quantity)::DOUBLE AS quantity
