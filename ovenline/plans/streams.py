@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ovenline.operators.products import product_versions
 from ovenline.session import work_dir
 from ovenline.sources.tables import read_table
-from ovenline.streaming import metrics, order_flow, status_flow
+from ovenline.streaming import metrics, order_flow, position_flow, status_flow
 from ovenline.streaming.sources import feed_stream
 
 DRAIN = {"availableNow": True}
@@ -91,3 +91,40 @@ def order_flow_restartable(spark: SparkSession, data_dir: str, root: str | None
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def order_ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The orders table appended by the checkpointed order stream (partitioned by ``dt``)."""
+    from ovenline.sources.feeds import ORDER_COLUMNS
+
+    root = run_order_flow(spark, data_dir, root or work_dir(spark, "orders"), windows=False, enrich=False)
+    return order_flow.read_orders(spark, root).select(*ORDER_COLUMNS)
+
+
+def order_quarantine_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The order quarantine table written by the order stream."""
+    root = run_order_flow(spark, data_dir, root or work_dir(spark, "order-quarantine"), windows=False, enrich=False)
+    return order_flow.read_order_quarantine(spark, root)
+
+
+def order_items_enrich_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The enriched order-lines table appended by the order stream (partitioned by ``dt``)."""
+    root = run_order_flow(spark, data_dir, root or work_dir(spark, "order-lines"), windows=False)
+    return order_flow.read_order_lines(spark, root)
+
+
+def run_position_flow(spark: SparkSession, data_dir: str, root: str) -> str:
+    position_flow.start_position_flow(feed_stream(spark, data_dir, "position_feed"), root, DRAIN).awaitTermination()
+    return root
+
+
+def delivery_status_upsert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The delivery status history appended by the checkpointed position stream."""
+    root = run_position_flow(spark, data_dir, root or work_dir(spark, "delivery-status"))
+    return position_flow.read_delivery_history(spark, root)
+
+
+def position_quarantine_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The position quarantine table written by the position stream."""
+    root = run_position_flow(spark, data_dir, root or work_dir(spark, "position-quarantine"))
+    return position_flow.read_position_quarantine(spark, root)

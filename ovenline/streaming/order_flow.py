@@ -158,6 +158,23 @@ def read_orders(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*ORDER_COLUMNS)
 
 
+def read_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched order-lines table appended by the stream."""
+    from ovenline.operators.orders import LINE_COLUMNS
+
+    schema = (
+        "order_id string, line_no int, ts timestamp, product_id bigint, product_name string, "
+        "product_category string, product_image string, product_price double, quantity int, "
+        "line_price decimal(18,2), dt date, batch bigint"
+    )
+    return read_batches(spark, OrderFlowPaths(root).lines, schema).select(*LINE_COLUMNS)
+
+
+def read_order_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    schema = "msg_offset bigint, msg_key string, msg_time timestamp, payload string, reason string, batch bigint"
+    return read_batches(spark, OrderFlowPaths(root).quarantine, schema).drop("batch")
+
+
 def read_complete_orders(spark: SparkSession, root: str) -> DataFrame:
     from ovenline.operators.orders import COMPLETE_ITEM
 

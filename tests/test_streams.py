@@ -83,3 +83,33 @@ def test_order_flow_outputs_match_batch(spark, sf001, scratch):
     assert counts["orders"] == jobs.order_ingest(spark, sf001).count()
     assert counts["complete_orders"] == jobs.complete_orders(spark, sf001).count()
     assert counts["status_history"] == jobs.orders_enriched_upsert(spark, sf001).count()
+
+
+def test_order_stream_resumes_without_loss_or_repeats(spark, sf001, scratch):
+    """The orders, lines and quarantine tables after a stop and restart equal one pass."""
+    from ovenline.sources.feeds import ORDER_COLUMNS
+    from ovenline.streaming import order_flow
+
+    feed = read_table(spark, sf001, "order_feed")
+    cut = feed.approxQuantile("msg_offset", [0.5], 0.0)[0]
+    topic = _root(scratch, "order-topic")
+    root = _root(scratch, "order-restart")
+    feed.where(F.col("msg_offset") <= cut).write.parquet(f"{topic}/part=1")
+    streams.run_order_flow(spark, sf001, root, windows=False, source=topic_folder_stream(spark, topic, "order_feed"))
+    feed.where(F.col("msg_offset") > cut).write.parquet(f"{topic}/part=2")
+    streams.run_order_flow(spark, sf001, root, windows=False, source=topic_folder_stream(spark, topic, "order_feed"))
+    streams.run_order_flow(spark, sf001, root, windows=False, source=topic_folder_stream(spark, topic, "order_feed"))
+    assert_same_rows(order_flow.read_orders(spark, root).select(*ORDER_COLUMNS).toPandas(),
+                     jobs.order_ingest(spark, sf001).toPandas(), ORDER_COLUMNS)
+    assert_same_rows(order_flow.read_order_lines(spark, root).toPandas(),
+                     jobs.order_items_enrich(spark, sf001).toPandas())
+    assert_same_rows(order_flow.read_order_quarantine(spark, root).toPandas(),
+                     jobs.order_quarantine(spark, sf001).toPandas())
+
+
+def test_position_stream_equals_batch(spark, sf001, scratch):
+    root = _root(scratch, "positions")
+    got = streams.delivery_status_upsert_stream(spark, sf001, root).toPandas()
+    assert_same_rows(got, jobs.delivery_status_upsert(spark, sf001).toPandas())
+    rejected = streams.position_quarantine_stream(spark, sf001, root).toPandas()
+    assert_same_rows(rejected, jobs.position_quarantine(spark, sf001).toPandas())
