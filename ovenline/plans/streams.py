@@ -128,3 +128,21 @@ def position_quarantine_stream(spark: SparkSession, data_dir: str, root: str | N
     """The position quarantine table written by the position stream."""
     root = run_position_flow(spark, data_dir, root or work_dir(spark, "position-quarantine"))
     return position_flow.read_position_quarantine(spark, root)
+
+
+def apply_retention_stream(spark: SparkSession, data_dir: str, as_of=None, keep="P1D", root: str | None = None) -> DataFrame:
+    """Ingest the order stream into its ``dt``-partitioned table, then rewrite it keeping one day.
+
+    The kept table holds only the ``dt`` partitions overlapping
+    ``(as_of - keep, as_of]``, each rewritten with exactly the rows inside.
+    """
+    from ovenline.operators.dashboard import apply_retention
+    from ovenline.plans.inputs import DEFAULT_AS_OF
+    from ovenline.sources.feeds import ORDER_COLUMNS
+    from ovenline.sources.files import rewrite_retained
+
+    as_of = as_of or DEFAULT_AS_OF
+    root = run_order_flow(spark, data_dir, root or work_dir(spark, "retention"), windows=False, enrich=False)
+    stored = order_flow.read_orders(spark, root).select(*ORDER_COLUMNS)
+    out = rewrite_retained(stored, f"{root}/orders_retained", lambda t: apply_retention(t, as_of, keep))
+    return spark.read.parquet(out).select(*ORDER_COLUMNS)

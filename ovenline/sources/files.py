@@ -74,3 +74,15 @@ def read_keyed_json_lines(spark: SparkSession, path: str, schema: T.StructType |
         lines = lines.select(F.lit(None).cast("string").alias("key"), F.col("value").alias("json"))
     parsed = lines.select("key", F.from_json("json", schema).alias("r"))
     return parsed.select("key", "r.*")
+
+
+def rewrite_retained(orders: DataFrame, out_path: str, retained_rows) -> str:
+    """Write the rows a retention rule keeps as a new table partitioned by ``dt``.
+
+    ``retained_rows`` maps the stored table to the rows to keep (its ``dt``
+    filter prunes whole partitions before any file is read). Only the
+    partitions holding kept rows are rewritten; every partition wholly outside
+    the kept period is absent from the new table.
+    """
+    retained_rows(orders).write.mode("overwrite").partitionBy("dt").parquet(out_path)
+    return out_path

@@ -15,6 +15,7 @@ STREAMED = {
     "orders_enriched_upsert": streams.orders_enriched_upsert_stream,
     "hopping_window_metrics": streams.hopping_window_metrics_stream,
     "delivery_status_upsert": streams.delivery_status_upsert_stream,
+    "apply_retention": streams.apply_retention_stream,
 }
 
 
@@ -26,3 +27,12 @@ def test_stream_table_matches_sql(spark, request, folder, name):
     expected = duck_result(data_dir, name)
     actual = STREAMED[name](spark, data_dir).select(*expected.columns).toPandas()
     assert_same_rows(actual, expected)
+
+
+def test_retention_keeps_only_overlapping_partitions(spark, sf001, scratch):
+    from pathlib import Path
+
+    root = f"{scratch}/retention-parts"
+    streams.apply_retention_stream(spark, sf001, root=root).count()
+    parts = sorted(p.name for p in Path(root, "orders_retained").iterdir() if p.name.startswith("dt="))
+    assert parts and set(parts) <= {"dt=2026-05-04", "dt=2026-05-05"}
