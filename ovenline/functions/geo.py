@@ -118,17 +118,31 @@ def vincenty_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     return F.when(~F.isnan(d), d)
 
 
-def interpolate_great_circle(lat1: Column, lon1: Column, lat2: Column, lon2: Column, frac: Column) -> tuple[Column, Column]:
-    """Point at ``frac`` of the great circle from point 1 to point 2 on a sphere."""
+def great_circle_legs(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> dict[str, Column]:
+    """Per-trip constants of the great circle from point 1 to point 2 on a sphere.
+
+    The endpoints as unit vectors and the angular distance ``d``; computed
+    once per trip so each interpolated point costs two sines and two arc
+    tangents.
+    """
     p1, l1, p2, l2 = F.radians(lat1), F.radians(lon1), F.radians(lat2), F.radians(lon2)
     cos_d = F.sin(p1) * F.sin(p2) + F.cos(p1) * F.cos(p2) * F.cos(l2 - l1)
-    d = F.acos(F.least(F.greatest(cos_d, F.lit(-1.0)), F.lit(1.0)))
+    return {
+        "_gc_d": F.acos(F.least(F.greatest(cos_d, F.lit(-1.0)), F.lit(1.0))),
+        "_gc_x1": F.cos(p1) * F.cos(l1), "_gc_y1": F.cos(p1) * F.sin(l1), "_gc_z1": F.sin(p1),
+        "_gc_x2": F.cos(p2) * F.cos(l2), "_gc_y2": F.cos(p2) * F.sin(l2), "_gc_z2": F.sin(p2),
+    }
+
+
+def point_on_leg(frac: Column, lat1: Column, lon1: Column) -> tuple[Column, Column]:
+    """Point at ``frac`` along a leg whose :func:`great_circle_legs` columns are present."""
+    d = F.col("_gc_d")
     sd = F.sin(d)
     a = F.sin((F.lit(1.0) - frac) * d) / sd
     b = F.sin(frac * d) / sd
-    x = a * F.cos(p1) * F.cos(l1) + b * F.cos(p2) * F.cos(l2)
-    y = a * F.cos(p1) * F.sin(l1) + b * F.cos(p2) * F.sin(l2)
-    z = a * F.sin(p1) + b * F.sin(p2)
+    x = a * F.col("_gc_x1") + b * F.col("_gc_x2")
+    y = a * F.col("_gc_y1") + b * F.col("_gc_y2")
+    z = a * F.col("_gc_z1") + b * F.col("_gc_z2")
     lat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
     lon = F.degrees(F.atan2(y, x))
     same = d == 0
@@ -182,5 +196,5 @@ def point(lon: Column, lat: Column) -> Column:
 
 __all__ = [
     "SHOP_LAT", "SHOP_LON", "DELIVERY_AREA", "haversine_m", "vincenty_m", "vincenty_inverse",
-    "interpolate_great_circle", "strictly_inside", "polygon_contains", "point",
+    "great_circle_legs", "point_on_leg", "strictly_inside", "polygon_contains", "point",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.functions.geo import DELIVERY_AREA, SHOP_LAT, SHOP_LON, interpolate_great_circle, strictly_inside, vincenty_m
+from ovenline.functions.geo import DELIVERY_AREA, SHOP_LAT, SHOP_LON, great_circle_legs, point_on_leg, strictly_inside, vincenty_m
 
 
 def departures(history: DataFrame) -> DataFrame:
@@ -41,12 +41,16 @@ def route_points(eta: DataFrame, origin=(SHOP_LAT, SHOP_LON), step_s: float = 1.
     trips = eta.where(F.col("departure").isNotNull() & F.col("distance_m").isNotNull())
     n = F.floor(F.col("travel_s") / F.lit(step_s)).cast("int")
     parts = int(eta.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    trips = trips.select("id", "departure", "dest_lat", "dest_lon", n.alias("n")).repartition(parts, "id")
+    legs = great_circle_legs(F.lit(origin[0]), F.lit(origin[1]), F.col("dest_lat"), F.col("dest_lon"))
+    trips = trips.select(
+        "id", F.unix_micros("departure").alias("_dep_us"), "dest_lat", "dest_lon", n.alias("n"),
+        *[c.alias(k) for k, c in legs.items()],
+    ).repartition(parts, "id")
     pts = trips.select("*", F.explode(F.sequence(F.lit(0), F.col("n") + 1)).alias("seq"))
     frac = F.col("seq") / (F.col("n") + 1)
-    lat, lon = interpolate_great_circle(F.lit(origin[0]), F.lit(origin[1]), F.col("dest_lat"), F.col("dest_lon"), frac)
+    lat, lon = point_on_leg(frac, F.lit(origin[0]), F.lit(origin[1]))
     last = F.col("seq") == F.col("n") + 1
-    ts = F.timestamp_micros(F.unix_micros("departure") + F.col("seq").cast("long") * F.lit(int(step_s * 1_000_000)))
+    ts = F.timestamp_micros(F.col("_dep_us") + F.col("seq").cast("long") * F.lit(int(step_s * 1_000_000)))
     return pts.select(
         "id", F.col("seq").cast("int"), ts.alias("ts"),
         F.when(F.col("seq") == 0, F.lit(origin[0])).when(last, F.col("dest_lat")).otherwise(lat).alias("lat"),
