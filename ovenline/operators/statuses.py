@@ -91,9 +91,17 @@ def status_dwell_stats(state: DataFrame, as_of, exclude=("DELIVERED", "OUT_FOR_D
 
 
 def approx_dwell_percentiles(state: DataFrame, as_of, exclude=("DELIVERED", "OUT_FOR_DELIVERY"), accuracy: int = 10000) -> DataFrame:
-    """As :func:`status_dwell_stats` with approximate percentiles (rank error at most n / accuracy)."""
+    """As :func:`status_dwell_stats` with approximate percentiles (rank error at most n / accuracy).
+
+    ``percentile_approx`` returns the value of zero-based rank ``ceil(p * n) - 1``
+    while the stated rank is ``floor(p * n)``; asking for ``p`` plus a
+    negligible amount makes the two agree whenever the sketch is exact, so
+    small groups get the exact element and large ones stay within the
+    sketch's rank error.
+    """
     ages = _dwell_input(state, as_of, exclude)
-    pcts = F.percentile_approx("age", [0.5, 0.75, 0.9, 0.99], accuracy)
+    nudge = 1e-9
+    pcts = F.percentile_approx("age", [0.5 + nudge, 0.75 + nudge, 0.9 + nudge, 0.99 + nudge], accuracy)
     out = ages.groupBy("status").agg(F.min("age").alias("min"), F.avg("age").alias("avg"), F.max("age").alias("max"), pcts.alias("_p"))
     return out.select(
         "status", "min", F.col("_p")[0].alias("percentile50"), "avg", F.col("_p")[1].alias("percentile75"),
