@@ -18,10 +18,15 @@ CSV_NO_NULL_TOKEN = "\u0000"
 def write_catalog(products: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the catalogue as CSV (database load) and as JSON lines with every field.
 
+    The CSV writer would trim values by default; text is written as it is.
+
     Beverages carry no options, so their JSON objects omit crusts, sizes and prices.
     """
     csv_path, json_path = f"{out_dir}/csv", f"{out_dir}/json"
-    products.select(*CATALOG_CSV_COLUMNS).write.mode("overwrite").option("header", True).option("escape", '"').csv(csv_path)
+    (
+        products.select(*CATALOG_CSV_COLUMNS).write.mode("overwrite").option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_path)
+    )
     products.select(
         "name", "description", "price", "category", "image", "crusts",
         F.col("crust_sizes").alias("crustSizes"), "prices",
