@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 from ovenline.functions.time import to_timedelta, to_utc_datetime
 
 
-def stream_time(orders: DataFrame, arrival: list[str], prior_max=None, block: str = "minute") -> DataFrame:
+def stream_time(orders: DataFrame, arrival: list[str], prior_max=None) -> DataFrame:
     """Add ``stream_time``: the running maximum of ``ts`` in arrival order.
 
-    Arrivals are cut into time blocks of ``msg_time``. The maximum of every
-    block is carried forward over the (small) table of blocks, and inside a
-    block a window gives the running maximum, so no single task sees the whole
-    stream. ``prior_max`` seeds the maximum from earlier input.
+    Arrivals are cut into seconds of ``msg_time`` and those into hours. The
+    hour maxima are carried forward over the table of hours, the second
+    maxima within each hour, and a window within each second gives the
+    running maximum inside it; so a task orders at most one second of
+    arrivals and the carried tables have one row per hour or per second.
+    ``prior_max`` seeds the maximum from earlier input.
     """
-    df = orders.withColumn("_blk", F.date_trunc(block, arrival[0]))
-    blocks = df.groupBy("_blk").agg(F.max("ts").alias("_bmax"))
-    carried = F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("_blk", carried.alias("_before"))
-    within = F.max("ts").over(Window.partitionBy("_blk").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_within", within).join(blocks, "_blk")
+    t = arrival[0]
+    df = orders.withColumn("_sec", F.date_trunc("second", t)).withColumn("_hr", F.date_trunc("hour", t))
+    secs = df.groupBy("_hr", "_sec").agg(F.max("ts").alias("_smax"))
+    hours = secs.groupBy("_hr").agg(F.max("_smax").alias("_hmax"))
+    hours = hours.select("_hr", F.max("_hmax").over(
+        Window.orderBy("_hr").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_hr"))
+    in_hour = F.max("_smax").over(Window.partitionBy("_hr").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
+    secs = secs.withColumn("_before_sec", in_hour).join(hours, "_hr")
+    secs = secs.select("_sec", F.greatest("_before_hr", "_before_sec").alias("_before"))
+    within = F.max("ts").over(Window.partitionBy("_sec").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumn("_within", within).join(secs, "_sec")
     st = F.greatest(F.col("_within"), F.col("_before"))
     if prior_max is not None:
         st = F.greatest(st, F.lit(to_utc_datetime(prior_max)))
-    return df.withColumn("stream_time", st).drop("_blk", "_within", "_before")
+    return df.withColumn("stream_time", st).drop("_sec", "_hr", "_within", "_before")
 
 
 def window_drops(orders: DataFrame, size="PT1M", hop="PT1S", grace="PT1M") -> DataFrame:
