@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from frames import assert_same_rows
-from ovenline.plans import jobs, reference_sql
+from ovenline.plans import jobs, reference_sql, streams
 from ovenline.sources.tables import RAW_TABLES
 
 NAMES = sorted(reference_sql.statements())
@@ -30,11 +30,12 @@ def duck_result(data_dir: str, name: str):
 def test_job_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = duck_result(data_dir, name)
-    actual = getattr(jobs, name)(spark, data_dir).select(*expected.columns).toPandas()
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    actual = job(spark, data_dir).select(*expected.columns).toPandas()
     assert_same_rows(actual, expected)
 
 
 def test_every_statement_names_a_job():
     assert NAMES
     for name in NAMES:
-        assert callable(getattr(jobs, name))
+        assert callable(getattr(jobs, name, None) or getattr(streams, name))
