@@ -11,7 +11,7 @@ from ovenline.operators.statuses import orders_enriched_upsert
 from ovenline.sources.feeds import order_ingest
 from ovenline.sources.tables import read_table
 
-# Default reference time of the point-in-time queries.
+# Default as-of time of the point-in-time queries.
 DEFAULT_AS_OF = "2026-05-05T14:30:00Z"
 
 

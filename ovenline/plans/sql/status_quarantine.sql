@@ -5,7 +5,7 @@ WITH orders AS (<<order_ingest>>), rec AS (
   FROM status_feed GROUP BY msg_offset
 ), typed AS (
   SELECT *, coalesce(order_id, msg_key) AS id, upper(trim(status)) AS st, CASE WHEN regexp_full_match(updated_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?') THEN date_trunc('millisecond', try_cast(replace(updated_at, 'T', ' ') AS TIMESTAMP)) END AS ts FROM rec
-), judged AS (
+), classified AS (
   SELECT t.msg_offset, t.msg_key, t.order_id, t.status, t.updated_at,
          CASE WHEN t.st IS NULL OR t.st NOT IN ('PLACED_ORDER', 'ORDER_CONFIRMED', 'BEING_PREPARED', 'BEING_COOKED',
                                                 'OUT_FOR_DELIVERY', 'DELIVERED') THEN 'bad_status'
@@ -14,4 +14,4 @@ WITH orders AS (<<order_ingest>>), rec AS (
               WHEN abs(epoch_ms(t.ts) - epoch_ms(o.ts)) > 7200000 THEN 'outside_window' END AS reason
   FROM typed t LEFT JOIN orders o ON o.id = t.id
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL

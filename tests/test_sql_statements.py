@@ -11,10 +11,10 @@ import duckdb
 import pytest
 
 from frames import assert_same_rows
-from ovenline.plans import jobs, reference_sql, streams
+from ovenline.plans import jobs, sql_statements, streams
 from ovenline.sources.tables import RAW_TABLES
 
-NAMES = sorted(reference_sql.statements())
+NAMES = sorted(sql_statements.statements())
 
 
 def duck_result(data_dir: str, name: str):
@@ -22,7 +22,7 @@ def duck_result(data_dir: str, name: str):
     con.execute("SET TimeZone='UTC'")
     for table in RAW_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    return con.sql(reference_sql.statement(name)).df()
+    return con.sql(sql_statements.statement(name)).df()
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows
-from ovenline.plans import reference_sql, streams
-from test_reference_sql import duck_result
+from ovenline.plans import sql_statements, streams
+from test_sql_statements import duck_result
 
 STREAMED = {
     "order_ingest": streams.order_ingest_stream,
@@ -22,7 +22,7 @@ STREAMED = {
 @pytest.mark.parametrize("name", sorted(STREAMED))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_stream_table_matches_sql(spark, request, folder, name):
-    assert name in reference_sql.statements()
+    assert name in sql_statements.statements()
     data_dir = request.getfixturevalue(folder)
     expected = duck_result(data_dir, name)
     actual = STREAMED[name](spark, data_dir).select(*expected.columns).toPandas()
