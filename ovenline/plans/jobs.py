@@ -171,8 +171,18 @@ def orders_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.status_history(spark, data_dir)
 
 
-def status_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_ops.status_quarantine(inputs.orders(spark, data_dir), read_table(spark, data_dir, "status_feed"))
+def status_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status records that give no status version, written to their own table and read back.
+
+    The table goes to ``out_dir`` (a new folder under the checkpoint root
+    when not given), replacing an earlier run's content there.
+    """
+    from ovenline.session import work_dir
+
+    out = out_dir or work_dir(spark, "status-quarantine")
+    rejected = status_ops.status_quarantine(inputs.orders(spark, data_dir), read_table(spark, data_dir, "status_feed"))
+    rejected.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def current_order_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
