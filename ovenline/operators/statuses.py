@@ -249,3 +249,31 @@ def delivery_duration_stats(orders: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+
+
+def order_funnel_conversion(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Per shop-local date and hour of placement, how many orders reached each lifecycle status.
+
+    An order reaches a status when its history holds a version of it. Every
+    hour with orders gets all six stages; ``share_of_previous`` divides a
+    stage's orders by the stage before it (by the orders placed for the
+    first stage) and is null when that count is zero. Each status is counted
+    by a distinct count per (hour, status), so no order's history is
+    gathered anywhere.
+    """
+    local = shop_local(F.col("ts"))
+    placed = orders.select("id", F.to_date(local).alias("local_date"), F.hour(local).cast("int").alias("local_hour"))
+    keys = ["local_date", "local_hour"]
+    reached = history.select("id", "status").join(placed, "id").groupBy(*keys, "status").agg(
+        F.countDistinct("id").alias("orders_reached")
+    )
+    groups = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_placed"))
+    stages = F.array(*[F.struct(F.lit(i).alias("stage"), F.lit(s).alias("status")) for i, s in enumerate(LIFECYCLE, start=1)])
+    grid = groups.select(*keys, "_placed", F.inline(stages))
+    out = grid.join(reached, [*keys, "status"], "left").withColumn(
+        "orders_reached", F.coalesce(F.col("orders_reached"), F.lit(0)).cast("long")
+    )
+    prev = F.lag("orders_reached").over(Window.partitionBy(*keys).orderBy("stage"))
+    base = F.when(F.col("stage") == 1, F.col("_placed")).otherwise(prev)
+    share = F.when(base > 0, F.col("orders_reached") / base)
+    return out.select(*keys, "status", F.col("stage").cast("int"), "orders_reached", share.alias("share_of_previous"))

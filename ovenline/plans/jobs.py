@@ -233,6 +233,11 @@ def delivery_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_ops.delivery_duration_stats(inputs.orders(spark, data_dir), inputs.status_history(spark, data_dir))
 
 
+def order_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders reaching each lifecycle status per shop-local hour of placement, with stage-to-stage shares."""
+    return status_ops.order_funnel_conversion(inputs.orders(spark, data_dir), inputs.status_history(spark, data_dir))
+
+
 def order_products(spark: SparkSession, data_dir: str, ids=None, k: int = 20) -> DataFrame:
     return order_page.order_products(inputs.lines(spark, data_dir), ids, k)
 
