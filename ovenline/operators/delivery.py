@@ -70,3 +70,35 @@ def orders_outside_area(orders: DataFrame, polygon=DELIVERY_AREA) -> DataFrame:
     inside = strictly_inside(F.col("delivery_lat"), F.col("delivery_lon"), polygon)
     reason = F.when(missing, "missing").when(~inside, "outside")
     return orders.select("id", "user_id", "delivery_lat", "delivery_lon", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def courier_on_time_rate(eta: DataFrame, history: DataFrame, tolerance_s: float = 60.0) -> DataFrame:
+    """Per shop-local date and hour of departure, deliveries and the share that arrived on time.
+
+    A delivery is an order with a departure (earliest OUT_FOR_DELIVERY) and a
+    DELIVERED version at or after it; its actual trip is the earliest such
+    DELIVERED time minus the departure. It is on time when the trip took at
+    most the estimated travel time plus ``tolerance_s``. Orders without an
+    estimate (unknown destination) count as deliveries but not as on time.
+    """
+    from ovenline.functions.time import seconds_between, shop_local
+
+    trips = eta.where(F.col("departure").isNotNull()).select("id", "departure", "travel_s")
+    delivered = history.where(F.col("status") == "DELIVERED").select("id", F.col("ts").alias("_dts"))
+    done = trips.join(delivered, "id").where(F.col("_dts") >= F.col("departure")).groupBy("id", "departure", "travel_s").agg(
+        F.min("_dts").alias("delivered_at")
+    )
+    actual = seconds_between(F.col("delivered_at"), F.col("departure"))
+    on_time = F.coalesce(actual <= F.col("travel_s") + F.lit(tolerance_s), F.lit(False))
+    local = shop_local(F.col("departure"))
+    d = done.select(
+        F.to_date(local).alias("local_date"), F.hour(local).cast("int").alias("local_hour"),
+        actual.alias("actual_s"), F.col("travel_s"), on_time.alias("on_time"),
+    )
+    return d.groupBy("local_date", "local_hour").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if("on_time").alias("on_time"),
+        (F.count_if("on_time") / F.count(F.lit(1))).alias("on_time_share"),
+        F.avg("actual_s").alias("avg_actual_s"),
+        F.avg("travel_s").alias("avg_estimated_s"),
+    )

@@ -293,6 +293,14 @@ def courier_speed_anomalies(spark: SparkSession, data_dir: str, max_kmh: float =
     return pos_ops.courier_speed_anomalies(inputs.delivery_history(spark, data_dir), max_kmh)
 
 
+def courier_on_time_rate(spark: SparkSession, data_dir: str, km_per_hour: float = 150.0, tolerance_s: float = 60.0) -> DataFrame:
+    """Deliveries per shop-local hour of departure and the share within the estimated time plus a tolerance."""
+    history = inputs.status_history(spark, data_dir)
+    eta = delivery.delivery_eta(inputs.orders(spark, data_dir), inputs.users(spark, data_dir), history,
+                                (SHOP_LAT, SHOP_LON), km_per_hour)
+    return delivery.courier_on_time_rate(eta, history, tolerance_s)
+
+
 def delivery_eta(spark: SparkSession, data_dir: str, origin=(SHOP_LAT, SHOP_LON), km_per_hour: float = 150.0) -> DataFrame:
     eta = delivery.delivery_eta(inputs.orders(spark, data_dir), inputs.users(spark, data_dir),
                                 inputs.status_history(spark, data_dir), origin, km_per_hour)

@@ -69,3 +69,21 @@ def test_snapshot_to_changelog_round_trip(spark, sf001):
         assert set(v) == {"id", "name", "description", "category", "price", "image"}
         assert v["id"] == str(r.id) and v["name"] == r.name and v["price"] == r.price
         assert v["description"] == (None if pd.isna(r.description) else r.description)
+
+
+def test_courier_on_time_rate_matches_brute_force(spark, sf001):
+    eta = jobs.delivery_eta(spark, sf001).toPandas()
+    hist = jobs.orders_enriched_upsert(spark, sf001).toPandas()
+    delivered = hist[hist["status"] == "DELIVERED"][["id", "ts"]]
+    m = eta.dropna(subset=["departure"]).merge(delivered, on="id")
+    m = m[m["ts"] >= m["departure"]].groupby(["id", "departure", "travel_s"], dropna=False, as_index=False)["ts"].min()
+    m["actual"] = (m["ts"] - m["departure"]).dt.total_seconds()
+    m["on_time"] = (m["actual"] <= m["travel_s"] + 60).fillna(False)
+    local = m["departure"] + pd.Timedelta(minutes=330)
+    m["local_date"], m["local_hour"] = local.dt.date, local.dt.hour
+    want = m.groupby(["local_date", "local_hour"]).agg(deliveries=("id", "size"), on_time=("on_time", "sum"))
+    got = jobs.courier_on_time_rate(spark, sf001).toPandas().set_index(["local_date", "local_hour"]).sort_index()
+    assert len(got) == len(want) > 0
+    for key, row in want.iterrows():
+        assert got.loc[key, "deliveries"] == row["deliveries"] and got.loc[key, "on_time"] == row["on_time"]
+        assert got.loc[key, "on_time_share"] == pytest.approx(row["on_time"] / row["deliveries"])
