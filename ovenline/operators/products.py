@@ -98,3 +98,24 @@ def snapshot_to_changelog(products: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return products.select(F.col("id").cast("string").alias("key"), value.alias("value"))
+
+
+def category_price_changes(versions: DataFrame) -> DataFrame:
+    """Every price change of a product: consecutive versions whose price differs.
+
+    Versions are taken in their time order per product (a version ending the
+    moment it starts comes first); the change happens when the later version
+    starts. ``category`` is the later version's.
+    ``change_pct`` is relative to the old price and null when that is zero.
+    Each product's versions are few, so the window per product stays small.
+    """
+    w = Window.partitionBy("product_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    v = versions.select("product_id", "valid_from", "valid_to", "category", "name", "price").withColumn(
+        "old_price", F.lag("price").over(w)
+    )
+    changed = v.where(F.col("old_price").isNotNull() & F.col("price").isNotNull() & (F.col("price") != F.col("old_price")))
+    pct = F.when(F.col("old_price") != 0, (F.col("price") - F.col("old_price")) / F.col("old_price") * 100)
+    return changed.select(
+        "category", "product_id", "name", F.col("valid_from").alias("changed_at"), "old_price",
+        F.col("price").alias("new_price"), pct.alias("change_pct"),
+    )

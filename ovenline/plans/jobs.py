@@ -40,6 +40,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_ops.product_price_history(read_table(spark, data_dir, "product_changes"))
 
 
+def category_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product price change with old and new price and its category, for price-change analysis."""
+    return product_ops.category_price_changes(inputs.versions(spark, data_dir))
+
+
 def product_table_from_changes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return product_ops.product_table_at(read_table(spark, data_dir, "product_changes"), as_of)
 
