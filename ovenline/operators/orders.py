@@ -183,3 +183,25 @@ def attach_user_location(orders: DataFrame, users: DataFrame) -> DataFrame:
 def initial_status(orders: DataFrame) -> DataFrame:
     """The first status record of every order: PLACED_ORDER at its creation time."""
     return orders.select("id", F.lit("PLACED_ORDER").alias("status"), F.col("ts").alias("updated_at"))
+
+
+def orders_from_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders built from (order_id, line_no, product_id, quantity) lines priced from the catalogue.
+
+    Each line takes the product's current price; lines nest per order in
+    line order and the total is the sum of quantity times price, rounded half
+    up to two decimals. A line whose product is unknown keeps a null price
+    and makes the total null. One shuffle regroups the lines by order.
+    """
+    p = maybe_broadcast(products.select(F.col("id").alias("product_id"), F.col("price").alias("_unit")))
+    priced = lines.join(p, "product_id", "left").withColumn(
+        "_amount", F.col("quantity").cast("decimal(18,0)") * F.col("_unit").cast("decimal(20,6)")
+    )
+    line = F.struct("line_no", "product_id", "quantity", F.col("_unit").alias("price"))
+    grouped = priced.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(line)).alias("items"),
+        F.sum("_amount").alias("_sum"),
+        F.count_if(F.col("_amount").isNull()).alias("_missing"),
+    )
+    total = F.when(F.col("_missing") == 0, F.round("_sum", 2).cast("decimal(18,2)"))
+    return grouped.select("order_id", "items", total.alias("total"))

@@ -87,3 +87,32 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     """The first ``k`` rows by ``order`` with their rank; a per-task top-k, then a merge."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def flatten_record(df: DataFrame, delimiter: str = ".", unnest: tuple[str, ...] = ()) -> DataFrame:
+    """Nested struct fields as top-level columns named by their path, e.g. ``product.name``.
+
+    Columns named in ``unnest`` are arrays exploded first (one row per
+    element, rows with an empty or null array kept with nulls), then
+    flattened like the rest. A plain projection: no shuffle.
+    """
+    from pyspark.sql import types as T
+
+    for name in unnest:
+        df = df.withColumn(name, F.explode_outer(name))
+
+    def leaves(dtype, path):
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                yield from leaves(f.dataType, path + [f.name])
+        else:
+            yield path
+
+    cols = []
+    for field in df.schema.fields:
+        for path in leaves(field.dataType, [field.name]):
+            col = F.col(path[0])
+            for part in path[1:]:
+                col = col.getField(part)
+            cols.append(col.alias(delimiter.join(path)))
+    return df.select(*cols)
