@@ -87,3 +87,37 @@ def test_courier_on_time_rate_matches_brute_force(spark, sf001):
     for key, row in want.iterrows():
         assert got.loc[key, "deliveries"] == row["deliveries"] and got.loc[key, "on_time"] == row["on_time"]
         assert got.loc[key, "on_time_share"] == pytest.approx(row["on_time"] / row["deliveries"])
+
+
+def test_catalogue_job_writes_csv_json_and_reports(spark, sf001, scratch):
+    out = f"{scratch}/catalogue"
+    written = jobs.build_product_catalogue(spark, sf001, out)
+    normalized = jobs.normalize_products(spark, sf001)
+    assert written.count() == normalized.count() > 0
+    csv = spark.read.option("header", True).csv(f"{out}/csv")
+    assert csv.columns == ["name", "description", "price", "category", "image"]
+    assert csv.count() == written.count()
+    assert sorted(r["name"] for r in csv.collect()) == sorted(r["name"] for r in normalized.collect())
+    js = spark.read.json(f"{out}/json")
+    assert js.count() == written.count() and {"crustSizes", "prices", "crusts"} <= set(js.columns)
+    assert spark.read.parquet(f"{out}/pending").count() == jobs.pending_pages(spark, sf001).count()
+    errors = spark.read.parquet(f"{out}/errors")
+    assert errors.count() == jobs.extract_products(spark, sf001).where("error IS NOT NULL").count()
+
+
+def test_delivery_eta_rows(spark, sf001):
+    from ovenline.functions.geo import SHOP_LAT, SHOP_LON, vincenty_inverse
+
+    eta = jobs.delivery_eta(spark, sf001).toPandas()
+    assert len(eta) == jobs.order_ingest(spark, sf001).count()
+    users = jobs.attach_user_location(spark, sf001).toPandas().set_index("id")
+    sample = eta.dropna(subset=["distance_m"]).head(200)
+    lat = users.loc[sample["id"], "user_lat"].to_numpy()
+    lon = users.loc[sample["id"], "user_lon"].to_numpy()
+    want = vincenty_inverse([SHOP_LAT] * len(sample), [SHOP_LON] * len(sample), lat, lon)
+    assert sample["distance_m"].to_numpy() == pytest.approx(want, abs=1e-6)
+    assert (eta["travel_s"].dropna() == (eta["distance_m"] / (150 / 3.6)).dropna()).all()
+    both = eta.dropna(subset=["departure", "travel_s"])
+    lag = (both["arrival"] - both["departure"]).dt.total_seconds() - both["travel_s"]
+    assert lag.abs().max() < 1e-5
+    assert eta.loc[eta["departure"].isna(), "arrival"].isna().all()
