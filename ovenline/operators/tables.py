@@ -66,7 +66,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     out = tagged.join(F.broadcast(counts.select("_pid", "_before", "_first")), "_pid")
-    out = out.withColumn(rank_col, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+    out = out.withColumn(rank_col, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long"))
     return out.drop("_pid", "_mid", "_before", "_first")
 
 
