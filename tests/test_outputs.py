@@ -71,7 +71,9 @@ def test_snapshot_to_changelog_round_trip(spark, sf001):
         assert v["description"] == (None if pd.isna(r.description) else r.description)
 
 
-def test_courier_on_time_rate_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_courier_on_time_rate_matches_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     eta = jobs.delivery_eta(spark, sf001).toPandas()
     hist = jobs.orders_enriched_upsert(spark, sf001).toPandas()
     delivered = hist[hist["status"] == "DELIVERED"][["id", "ts"]]
