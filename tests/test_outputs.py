@@ -13,7 +13,9 @@ from ovenline.plans import jobs
 from ovenline.plans.inputs import DEFAULT_AS_OF
 
 
-def test_approx_percentiles_within_rank_bound(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_approx_percentiles_within_rank_bound(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     approx = {r["status"]: r for r in jobs.approx_dwell_percentiles(spark, sf001).collect()}
     exact = {r["status"]: r for r in jobs.status_dwell_stats(spark, sf001).collect()}
     state = jobs.current_order_state(spark, sf001).toPandas()
