@@ -33,7 +33,9 @@ def test_approx_percentiles_within_rank_bound(spark, request, folder):
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1e-9, (status, col)
 
 
-def test_late_drops_complete_the_windows(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_late_drops_complete_the_windows(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     windows = jobs.hopping_window_metrics(spark, sf001)
     drops = jobs.late_order_drops(spark, sf001)
     orders = jobs.order_ingest(spark, sf001).count()
