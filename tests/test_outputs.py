@@ -47,7 +47,9 @@ def test_late_drops_complete_the_windows(spark, request, folder):
     assert behind.where(F.col("dropped_windows") != 60).count() == 0
 
 
-def test_enriched_items_json_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_enriched_items_json_round_trip(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     lines = jobs.order_items_enrich(spark, sf001).toPandas()
     records = jobs.enriched_items_json(spark, sf001).toPandas()
     assert len(records) == len(lines)
@@ -63,7 +65,9 @@ def test_enriched_items_json_round_trip(spark, sf001):
     assert got == want
 
 
-def test_snapshot_to_changelog_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_snapshot_to_changelog_round_trip(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     table = jobs.product_table_from_changes(spark, sf001).toPandas()
     records = jobs.snapshot_to_changelog(spark, sf001).toPandas()
     parsed = {r.key: json.loads(r.value) for r in records.itertuples()}
