@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +30,11 @@ def rank_percentiles(df: DataFrame, group_cols: list[str], value: str, percents:
     run = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     coarse = coarse.withColumn("_bend", F.sum("_bc").over(run)).withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys)))
     coarse = coarse.withColumn("_bstart", F.col("_bend") - F.col("_bc"))
-    targets = reduce(DataFrame.unionByName, [
-        coarse.select(*keys, "_bin", "_bstart", "_bend", F.lit(name).alias("_p"),
-                      F.floor(F.col("_n") * F.lit(p) / F.lit(100)).alias("_idx"))
+    wanted = F.array(*(
+        F.struct(F.lit(name).alias("_p"), F.floor(F.col("_n") * F.lit(p) / F.lit(100)).alias("_idx"))
         for name, p in percents.items()
-    ])
+    ))
+    targets = coarse.select(*keys, "_bin", "_bstart", "_bend", F.inline(wanted))
     targets = targets.where((F.col("_bstart") <= F.col("_idx")) & (F.col("_idx") < F.col("_bend")))
     picked = fine.join(targets.select(*keys, "_bin", "_bstart", "_p", "_idx"), [*keys, "_bin"])
     inside = Window.partitionBy(*keys, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenline.functions.time import ts_lit
-from ovenline.operators.tables import maybe_broadcast
 
 LINE_COLUMNS = [
     "order_id", "line_no", "ts", "dt", "product_id", "product_name", "product_category",
@@ -32,11 +31,11 @@ def enrich_lines_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     The version table is a dimension; it is broadcast only after its size is
     checked, otherwise the range join runs as a shuffle join on product id.
     """
-    v = maybe_broadcast(versions.select(
+    v = versions.select(
         F.col("product_id").alias("_pid"), "valid_from", "valid_to",
         F.col("name").alias("product_name"), F.col("category").alias("product_category"),
         F.col("image").alias("product_image"), F.col("price").alias("product_price"),
-    ))
+    )
     pid = F.col("product_id_text").try_cast("bigint")
     cond = (
         (pid == F.col("_pid"))
@@ -56,11 +55,11 @@ def order_items_enrich(orders: DataFrame, versions: DataFrame, keep: tuple[str,
 def enrich_items_current(orders: DataFrame, products_now: DataFrame, as_of) -> DataFrame:
     """Lines of orders up to ``as_of`` joined with the product table as it stands at ``as_of``."""
     lines = explode_items(orders.where(F.col("ts") <= ts_lit(as_of)))
-    p = maybe_broadcast(products_now.select(
+    p = products_now.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"),
         F.col("category").alias("product_category"), F.col("image").alias("product_image"),
         F.col("price").alias("product_price"),
-    ))
+    )
     lines = lines.withColumn("product_id", F.col("product_id_text").try_cast("bigint"))
     return lines.join(p, "product_id", "inner").select(
         "order_id", "line_no", "ts", "product_id", "product_name", "product_category",
@@ -120,7 +119,7 @@ def order_price_audit(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Stated total versus the order's own lines and versus catalogue prices at order time."""
     lines = explode_items(orders)
     lines = lines.withColumn("_line_amt", F.col("quantity") * F.col("line_price"))
-    v = maybe_broadcast(versions.select(F.col("product_id").alias("_pid"), "valid_from", "valid_to", F.col("price").alias("_cat_price")))
+    v = versions.select(F.col("product_id").alias("_pid"), "valid_from", "valid_to", F.col("price").alias("_cat_price"))
     pid = F.col("product_id_text").try_cast("bigint")
     cond = (
         (pid == F.col("_pid"))
@@ -152,12 +151,12 @@ def legacy_orders_enrich(legacy: DataFrame, versions: DataFrame) -> DataFrame:
     from ovenline.functions.time import event_time
 
     df = legacy.withColumn("created", event_time(F.col("created_at")))
-    v = maybe_broadcast(versions.select(
+    v = versions.select(
         F.col("product_id").alias("_pid"), "valid_from", "valid_to",
         F.struct(
             F.col("product_id").alias("id"), "name", "category", "price", "image"
         ).alias("product"),
-    ))
+    )
     cond = (
         (F.col("product_id") == F.col("_pid"))
         & (F.col("valid_from") <= F.col("created"))
@@ -185,23 +184,23 @@ def initial_status(orders: DataFrame) -> DataFrame:
     return orders.select("id", F.lit("PLACED_ORDER").alias("status"), F.col("ts").alias("updated_at"))
 
 
-def orders_from_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders built from (order_id, line_no, product_id, quantity) lines priced from the catalogue.
+def orders_from_lines(lines: DataFrame) -> DataFrame:
+    """Orders built from enriched lines, each priced from the catalogue.
 
-    Each line takes the product's current price; lines nest per order in
-    line order and the total is the sum of quantity times price, rounded half
-    up to two decimals. A line whose product is unknown keeps a null price
-    and makes the total null. One shuffle regroups the lines by order.
+    Lines nest per order by number, with prices rounded half up to two
+    decimals; the total is the sum of quantity times price, and null if any line lacks
+    either. One shuffle regroups the lines by order.
     """
-    p = maybe_broadcast(products.select(F.col("id").alias("product_id"), F.col("price").alias("_unit")))
-    priced = lines.join(p, "product_id", "left").withColumn(
-        "_amount", F.col("quantity").cast("decimal(18,0)") * F.col("_unit").cast("decimal(20,6)")
-    )
-    line = F.struct("line_no", "product_id", "quantity", F.col("_unit").alias("price"))
+    unit = F.round(F.col("product_price").cast("decimal(38,10)"), 2).cast("decimal(18,2)")
+    priced = lines.select("order_id", "ts", "line_no", F.col("product_id").cast("string").alias("product_id"), "quantity", unit.alias("price"))
+    amount = (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(28,2)")
+    item = F.struct("line_no", "product_id", "quantity", "price")
     grouped = priced.groupBy("order_id").agg(
-        F.array_sort(F.collect_list(line)).alias("items"),
-        F.sum("_amount").alias("_sum"),
-        F.count_if(F.col("_amount").isNull()).alias("_missing"),
+        F.min("ts").alias("created_at"), F.array_sort(F.collect_list(item)).alias("lines"),
+        F.sum(amount).alias("total"), F.count_if(amount.isNull()).alias("unpriced"),
+    )
+    items = F.transform("lines", lambda line: F.struct(line["product_id"].alias("product_id"), line["quantity"].alias("quantity"), line["price"].alias("price")))
+    return grouped.select(
+        F.col("order_id").alias("id"), "created_at", items.alias("items"),
+        F.when(F.col("unpriced") == 0, F.col("total")).cast("decimal(18,2)").alias("price"),
     )
-    total = F.when(F.col("_missing") == 0, F.round("_sum", 2).cast("decimal(18,2)"))
-    return grouped.select("order_id", "items", total.alias("total"))

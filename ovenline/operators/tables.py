@@ -1,23 +1,11 @@
-"""Generic table operators: latest row per key, current flags, global ranks, size-checked broadcast."""
+"""Generic table operators: latest row per key, current flags, global ranks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows. A larger side is returned
-    as it is and joined by a shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from ovenline.session import stored
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
@@ -54,14 +42,16 @@ def mark_latest(df: DataFrame, keys: list[str], order_cols: list[str], flag: str
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n by ``order`` without moving them into one partition.
 
-    Rows are range-partitioned and sorted; each row's position is its offset
-    inside its partition plus the row count of the partitions before it, taken
-    from a table with one row per partition.
+    Rows are range-partitioned, sorted and stored; each row's position is its
+    offset inside its partition plus the row count of the partitions before it,
+    taken from a table with one row per partition. Storing matters: range
+    partitioning samples its boundaries, so a second evaluation could count
+    other partitions than those that are numbered.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = stored(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))

@@ -21,7 +21,8 @@ def stream_time(orders: DataFrame, arrival: list[str], prior_max=None) -> DataFr
     maxima within each hour, and a window within each second gives the
     running maximum inside it; so a task orders at most one second of
     arrivals and the carried tables have one row per hour or per second.
-    ``prior_max`` seeds the maximum from earlier input.
+    ``prior_max`` seeds the maximum from earlier input, in microseconds since
+    1970, which mean the same in every time zone.
     """
     t = arrival[0]
     df = orders.withColumn("_sec", F.date_trunc("second", t)).withColumn("_hr", F.date_trunc("hour", t))
@@ -36,7 +37,7 @@ def stream_time(orders: DataFrame, arrival: list[str], prior_max=None) -> DataFr
     df = df.withColumn("_within", within).join(secs, "_sec")
     st = F.greatest(F.col("_within"), F.col("_before"))
     if prior_max is not None:
-        st = F.greatest(st, F.lit(to_utc_datetime(prior_max)))
+        st = F.greatest(st, F.timestamp_micros(F.lit(prior_max)))
     return df.withColumn("stream_time", st).drop("_sec", "_hr", "_within", "_before")
 
 

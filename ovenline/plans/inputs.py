@@ -8,6 +8,7 @@ from ovenline.operators.orders import order_items_enrich
 from ovenline.operators.positions import delivery_status_upsert
 from ovenline.operators.products import product_versions
 from ovenline.operators.statuses import orders_enriched_upsert
+from ovenline.sources.feeds import order_heads as decode_heads
 from ovenline.sources.feeds import order_ingest
 from ovenline.sources.tables import read_table
 
@@ -19,6 +20,10 @@ def orders(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> Da
     return order_ingest(read_table(spark, data_dir, "order_feed"), with_arrival=with_arrival)
 
 
+def order_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_heads(read_table(spark, data_dir, "order_feed"))
+
+
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_versions(read_table(spark, data_dir, "product_changes"))
 

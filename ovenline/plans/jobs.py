@@ -78,12 +78,17 @@ def legacy_orders_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.legacy_orders_enrich(read_table(spark, data_dir, "legacy_order_feed"), inputs.versions(spark, data_dir))
 
 
+def orders_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders rebuilt from their lines at catalogue prices, without the prices that were sent."""
+    return order_ops.orders_from_lines(inputs.lines(spark, data_dir))
+
+
 def attach_user_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.attach_user_location(inputs.orders(spark, data_dir), inputs.users(spark, data_dir))
 
 
 def initial_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_ops.initial_status(inputs.orders(spark, data_dir))
+    return order_ops.initial_status(inputs.order_heads(spark, data_dir))
 
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, keep="P1D") -> DataFrame:
@@ -94,15 +99,15 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, kee
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.order_count(inputs.orders(spark, data_dir))
+    return dashboard.order_count(inputs.order_heads(spark, data_dir))
 
 
 def recent_order_count(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="PT2M") -> DataFrame:
-    return dashboard.recent_order_count(inputs.orders(spark, data_dir), as_of, period)
+    return dashboard.recent_order_count(inputs.order_heads(spark, data_dir), as_of, period)
 
 
 def period_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="PT1M") -> DataFrame:
-    return dashboard.period_overview(inputs.orders(spark, data_dir), as_of, period)
+    return dashboard.period_overview(inputs.order_heads(spark, data_dir), as_of, period)
 
 
 def kpi_deltas(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="PT1M") -> DataFrame:
@@ -110,11 +115,11 @@ def kpi_deltas(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="
 
 
 def orders_per_minute(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="PT1H", limit: int = 60) -> DataFrame:
-    return dashboard.orders_time_series(inputs.orders(spark, data_dir), as_of, period, "minute", limit)
+    return dashboard.orders_time_series(inputs.order_heads(spark, data_dir), as_of, period, "minute", limit)
 
 
 def orders_per_second(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="PT10M", limit: int = 10_000) -> DataFrame:
-    return dashboard.orders_time_series(inputs.orders(spark, data_dir), as_of, period, "second", limit)
+    return dashboard.orders_time_series(inputs.order_heads(spark, data_dir), as_of, period, "second", limit)
 
 
 def series_to_long(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -138,11 +143,11 @@ def latest_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: in
 
 
 def recent_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 50) -> DataFrame:
-    return dashboard.recent_users(inputs.orders(spark, data_dir), as_of, k)
+    return dashboard.recent_users(inputs.order_heads(spark, data_dir), as_of, k)
 
 
 def recent_order_ids(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 50) -> DataFrame:
-    return dashboard.recent_order_ids(inputs.orders(spark, data_dir), as_of, k)
+    return dashboard.recent_order_ids(inputs.order_heads(spark, data_dir), as_of, k)
 
 
 def hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +159,7 @@ def category_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.user_order_summary(inputs.orders(spark, data_dir), inputs.users(spark, data_dir))
+    return dashboard.user_order_summary(inputs.order_heads(spark, data_dir), inputs.users(spark, data_dir))
 
 
 def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:

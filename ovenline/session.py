@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,10 +58,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed."""
-    return path[5:] if path.startswith("file:") else path
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame written once to the shared checkpoint folder and read from there.
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    Later uses see the same rows however often they are read, and lost
+    executors do not lose them.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()

@@ -19,10 +19,8 @@ LIFECYCLE = (
 )
 
 # Every field is read as text first: producers send numbers both quoted and bare.
-ORDER_PAYLOAD = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ("id", "createdAt", "userId", "price", "items", "deliveryLat", "deliveryLon")]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
+ORDER_FIELDS = ("id", "createdAt", "userId", "price", "items", "deliveryLat", "deliveryLon")
+HEAD_FIELDS = ORDER_FIELDS[:4]
 ORDER_ITEMS = T.ArrayType(
     T.StructType([T.StructField(n, T.StringType()) for n in ("productId", "quantity", "price")])
 )
@@ -43,27 +41,49 @@ def money(text: Column) -> Column:
     return F.round(text.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
 
 
-def decode_orders(feed: DataFrame) -> DataFrame:
+def payload_schema(fields: tuple[str, ...]) -> T.StructType:
+    """The payload as member ``p`` of an object that ends with ``end``."""
+    payload = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    return T.StructType([T.StructField("p", payload), T.StructField("end", T.IntegerType())])
+
+
+def decode_orders(feed: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS) -> DataFrame:
     """Every order record with its typed fields and ``reason`` (null when valid).
 
+    ``fields`` may leave out the lines and the delivery point, which then are
+    neither parsed nor returned. The JSON reader accepts text behind an object,
+    so the payload is wrapped in one that can only be read to its end if the
+    payload is a whole object and nothing else.
+
     Reasons, first applicable: null_payload, malformed, missing_id,
     bad_created_at, bad_user_id.
     """
-    j = F.from_json("payload", ORDER_PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    wrapped = F.from_json(F.concat(F.lit('{"p":'), "payload", F.lit(',"end":1}')), payload_schema(fields))
     # A filter on ``reason`` would otherwise be pushed below this projection
     # with the parse substituted into the predicate once per field it reads;
     # the payload is parsed once when it comes out of a one-element generator,
     # which predicates on its output cannot pass.
-    df = feed.select("msg_offset", "msg_key", "msg_time", "payload", F.explode(F.array(j)).alias("j"))
+    df = feed.select("msg_offset", "msg_key", "msg_time", "payload", F.explode(F.array(wrapped)).alias("w"))
+    df = df.withColumn("j", F.when(F.col("w.end") == 1, F.col("w.p"))).drop("w")
     ts = event_time(F.col("j.createdAt"))
     user_id = F.when(F.col("j.userId").rlike(INTEGER_TEXT), F.col("j.userId").try_cast("bigint"))
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
-        .when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull(), "malformed")
+        .when(F.col("j").isNull(), "malformed")
         .when(F.col("j.id").isNull(), "missing_id")
         .when(ts.isNull(), "bad_created_at")
         .when(user_id.isNull(), "bad_user_id")
     )
+    head = df.select(
+        "msg_offset", "msg_key", "msg_time", "payload", "j",
+        reason.alias("reason"),
+        F.col("j.id").alias("id"),
+        user_id.alias("user_id"),
+        ts.alias("ts"),
+        money(F.col("j.price")).alias("price"),
+    )
+    if "items" not in fields:
+        return head.drop("j")
     raw_items = F.from_json(F.col("j.items"), ORDER_ITEMS)
     items = F.transform(
         raw_items,
@@ -73,13 +93,8 @@ def decode_orders(feed: DataFrame) -> DataFrame:
             money(x["price"]).alias("price"),
         ),
     ).cast(ITEM_TYPE)
-    return df.select(
-        "msg_offset", "msg_key", "msg_time", "payload",
-        reason.alias("reason"),
-        F.col("j.id").alias("id"),
-        user_id.alias("user_id"),
-        ts.alias("ts"),
-        money(F.col("j.price")).alias("price"),
+    return head.select(
+        *(name for name in head.columns if name != "j"),
         items.alias("items"),
         F.col("j.deliveryLat").try_cast("double").alias("delivery_lat"),
         F.col("j.deliveryLon").try_cast("double").alias("delivery_lon"),
@@ -113,6 +128,13 @@ def order_ingest(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
     return orders.select(*cols)
 
 
+def order_heads(feed: DataFrame) -> DataFrame:
+    """The orders table without lines and delivery point, for figures over many orders."""
+    valid = decode_orders(feed, HEAD_FIELDS).where(F.col("reason").isNull())
+    first = F.min_by(F.struct("user_id", "ts", "price", "msg_offset"), F.struct("msg_time", "msg_offset")).alias("w")
+    return valid.groupBy("id").agg(first).select("id", "w.*").withColumn("dt", F.to_date("ts"))
+
+
 def order_quarantine(feed: DataFrame) -> DataFrame:
     """Order records that yield no valid order, with the first reason that applies."""
     return decode_orders(feed).where(F.col("reason").isNotNull()).select(

@@ -52,7 +52,8 @@ def load_dimension_csv(spark: SparkSession, path: str, schema: T.StructType = ME
     """
     raw = (
         spark.read.schema(schema).option("header", True).option("escape", '"')
-        .option("nullValue", CSV_NO_NULL_TOKEN).option("emptyValue", "").option("enforceSchema", True).csv(path)
+        .option("nullValue", CSV_NO_NULL_TOKEN).option("emptyValue", "").option("enforceSchema", True)
+        .option("multiLine", True).csv(path)
     )
     raw = raw.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
     ranked = global_rank(raw, [F.col("_file").asc(), F.col("_pos").asc()], rank_col="id")
@@ -69,15 +70,31 @@ def write_keyed_json_lines(records: DataFrame, path: str) -> str:
     return path
 
 
+def with_text_leaves(kind: T.DataType) -> T.DataType:
+    """The same nesting with text in place of every plain value."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(field.name, with_text_leaves(field.dataType)) for field in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(with_text_leaves(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(T.StringType(), with_text_leaves(kind.valueType))
+    return T.StringType()
+
+
 def read_keyed_json_lines(spark: SparkSession, path: str, schema: T.StructType | str, keyed: bool = True) -> DataFrame:
-    """Typed records from ``key: {json}`` lines (or plain JSON lines when not keyed)."""
+    """Typed records from ``key: {json}`` lines (or plain JSON lines when not keyed).
+
+    Numbers may be quoted or bare, and the space behind the key may be missing.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     lines = spark.read.text(path)
     if keyed:
-        parts = F.split(F.col("value"), ": ", 2)
+        parts = F.split(F.col("value"), r":\s*", 2)
         lines = lines.select(parts[0].alias("key"), parts[1].alias("json"))
     else:
         lines = lines.select(F.lit(None).cast("string").alias("key"), F.col("value").alias("json"))
-    parsed = lines.select("key", F.from_json("json", schema).alias("r"))
+    parsed = lines.select("key", F.from_json("json", with_text_leaves(schema)).try_cast(schema).alias("r"))
     return parsed.select("key", "r.*")
 
 

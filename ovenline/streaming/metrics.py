@@ -66,6 +66,8 @@ def start_popular_items_approx(feed: DataFrame, versions: DataFrame, root: str,
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("quantity"),
         F.approx_count_distinct("order_id", rsd).alias("orders_approx"),
     )
+    # No product has more orders than lines, so an estimate above them is cut back.
+    agg = agg.withColumn("orders_approx", F.least("orders_approx", "lines"))
     q = agg.writeStream.outputMode("update").foreachBatch(_upsert_writer(f"{root}/popular"))
     q = q.option("checkpointLocation", f"{root}/_checkpoints/popular")
     return q.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

@@ -114,7 +114,7 @@ class OrderBatchWriter:
     def _windows(self, orders: DataFrame, batch_id: int) -> None:
         spark, p = self.spark, self.paths
         prior = read_batches(spark, p.stream_max, MAX_SCHEMA, before=batch_id)
-        prior_max = prior.agg(F.max("max_ts")).first()[0] if prior is not None else None
+        prior_max = prior.agg(F.unix_micros(F.max("max_ts"))).first()[0] if prior is not None else None
         timed = stream_time(orders, ["msg_time", "msg_offset"], prior_max=prior_max).persist()
         try:
             d = window_drops(timed, self.size, self.hop, self.grace)
@@ -130,7 +130,7 @@ class OrderBatchWriter:
             write_batch(drops, p.late_drops, batch_id)
             top = timed.agg(F.max("stream_time").alias("max_ts"))
             if prior_max is not None:
-                top = top.select(F.greatest(F.col("max_ts"), F.lit(prior_max)).alias("max_ts"))
+                top = top.select(F.greatest(F.col("max_ts"), F.timestamp_micros(F.lit(prior_max))).alias("max_ts"))
             write_batch(top, p.stream_max, batch_id)
         finally:
             timed.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenline.session import ensure_utc
+from ovenline.sources.tables import table_path
 
 # Declared schemas of the raw topics as stored files; streams never infer.
 FEED_SCHEMAS = {
@@ -21,14 +22,12 @@ FEED_SCHEMAS = {
 def feed_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a topic stored as Parquet files.
 
-    ``source`` is either a folder holding only this topic's files, or a data
-    folder holding ``<name>.parquet`` among other tables.
+    ``source`` is a data folder with the table ``<name>.parquet``, a single
+    file or a folder of part files.
     """
-    ensure_utc(spark)
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    # Spark streams a single file only when it is named by a pattern.
+    pattern = table_path(source, name).removesuffix(".parquet") + "[.]parquet"
+    return topic_folder_stream(spark, pattern, name, max_files_per_trigger)
 
 
 def topic_folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ovenline.operators.orders import orders_from_lines
-from ovenline.operators.tables import flatten_record, latest_by_key
+from ovenline.operators.tables import flatten_record, global_rank, latest_by_key
 
 
 def test_flatten_record_names_paths_and_unnests(spark):
@@ -20,15 +22,23 @@ def test_flatten_record_names_paths_and_unnests(spark):
 
 
 def test_orders_from_lines_prices_from_catalogue(spark):
-    products = spark.createDataFrame([(1, 199.5), (2, 60.0)], "id bigint, price double")
     lines = spark.createDataFrame(
-        [("a", 1, 2, 3), ("a", 0, 1, 1), ("b", 0, 9, 1), ("b", 1, 2, 1)],
-        "order_id string, line_no int, product_id bigint, quantity int",
+        [("a", None, 1, 2, 3, 60.0), ("a", None, 0, 1, 1, 199.505), ("b", None, 0, 9, None, 1.0), ("b", None, 1, 2, 1, 60.0)],
+        "order_id string, ts timestamp, line_no int, product_id bigint, quantity int, product_price double",
     )
-    got = {r["order_id"]: r for r in orders_from_lines(lines, products).collect()}
-    assert got["a"]["total"] == Decimal("379.50")
-    assert [(i["line_no"], i["product_id"]) for i in got["a"]["items"]] == [(0, 1), (1, 2)]
-    assert got["b"]["total"] is None
+    got = {r["id"]: r for r in orders_from_lines(lines).collect()}
+    assert got["a"]["price"] == Decimal("379.51")
+    assert [tuple(i) for i in got["a"]["items"]] == [("1", 1, Decimal("199.51")), ("2", 3, Decimal("60.00"))]
+    assert got["b"]["price"] is None
+
+
+def test_global_rank_numbers_many_rows_once_and_in_order(spark):
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("value"), F.repeat(F.lit("x"), 20).alias("text"))
+    ranked = global_rank(rows, [F.col("value")])
+    found = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (400_000, 1, 400_000)
+    later = ranked.select((F.col("rank") + 1).alias("rank"), F.col("value").alias("before"))
+    assert ranked.join(later, "rank").where("value <= before").isEmpty()
 
 
 def test_latest_by_key_takes_greatest_order_with_ties_broken(spark):
