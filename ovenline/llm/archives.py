@@ -27,8 +27,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.llm.components import reliable
 from ovenline.llm.exact import digest_groups, text_digest
+from ovenline.session import stored
 
 CHUNK = 1 << 20
 FILE_BYTES = 256 << 20
@@ -127,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, chunk:
             out.close()
         yield pa.RecordBatch.from_pydict({"path": pa.array([f"{folder}/{name}" for name in names], pa.string())})
 
-    return reliable(in_chunks(with_revisits(pages, least_bytes), chunk).mapInArrow(write, "path string"))
+    return stored(in_chunks(with_revisits(pages, least_bytes), chunk).mapInArrow(write, "path string"))
 
 
 def read_head(stream) -> dict[str, str]:

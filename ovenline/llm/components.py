@@ -7,13 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.session import checkpoint_root
-
-
-def reliable(frame: DataFrame) -> DataFrame:
-    """The frame written to the shared checkpoint folder and read from there."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+from ovenline.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,14 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     harmless, and nothing but the emptiness of the edge list reaches the driver.
     """
     steps = []
-    edges = reliable(edges.where("a <> b").distinct())
+    edges = stored(edges.where("a <> b").distinct())
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = reliable(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")))
+        step = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")))
         steps.append(step)
         for end in ("a", "b"):
             edges = edges.join(step.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", f"to_{end}")
-        edges = reliable(edges.where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
+        edges = stored(edges.where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.llm.components import connected_components, reliable
+from ovenline.llm.components import connected_components
 from ovenline.llm.texts import text_function
+from ovenline.session import stored
 
 SEED = 42
 SMALL_RUN = 16
@@ -187,18 +188,18 @@ def near_duplicates(
     Texts without words share fingerprint zero. Null ids get a component
     like others but never name one unless the whole component has null ids.
     """
-    marked = reliable(
+    marked = stored(
         docs.select(F.col(id_column).alias("item_id"), simhash(shingle_words)(text_column).alias("print"))
     )
     smallest = marked.groupBy("print").agg(F.min("item_id").alias("item_id"))
     roots = connected_components(similar_fingerprints(smallest.select("print"), most_bits))
-    rooted = reliable(
+    rooted = stored(
         smallest.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
             "print", "item_id", F.coalesce("root", "print").alias("root")
         )
     )
     named = rooted.groupBy("root").agg(F.min("item_id").alias("component_id"))
-    components = reliable(rooted.join(named, "root").select("print", "component_id"))
+    components = stored(rooted.join(named, "root").select("print", "component_id"))
     return marked.join(components, "print").select(
         F.col("item_id").alias(id_column), hex_digits(F.col("print")).alias("fingerprint"), "component_id"
     )

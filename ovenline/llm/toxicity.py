@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.llm.components import reliable
 from ovenline.llm.texts import slices, stratified_sample, text_function
 from ovenline.llm.token_counts import Memo
+from ovenline.session import stored
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -232,7 +232,7 @@ def train_toxicity(
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_column), F.col("toxic").cast("int").alias("toxic"))
     chosen = stratified_sample(marked, "toxic", id_column, most_per_label, "toxicity").dropDuplicates([id_column])
-    sample = reliable(
+    sample = stored(
         docs.select(id_column, F.col(text_column).alias("text"))
         .join(F.broadcast(chosen), id_column)
         .select("toxic", "text")
