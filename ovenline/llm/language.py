@@ -23,7 +23,9 @@ from ovenline.llm.texts import slices, stratified_sample, text_function
 
 UNKNOWN = "und"
 WORD_EDGE = ord(" ")
-GROUP_CELLS = 4 << 20
+GROUP_CELLS = 2 << 20
+#: Text handled at once; every letter takes about a hundred bytes meanwhile.
+PART_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=1 << 14)
@@ -82,6 +84,17 @@ def text_vectors(texts: list[str], dimensions: int, size: int) -> np.ndarray:
     return vectors
 
 
+def whole_text_vectors(texts: list[str], dimensions: int, size: int) -> np.ndarray:
+    """As ``text_vectors``; longer texts are bundled from parts, so memory does not grow with them."""
+    vectors = np.zeros((len(texts), dimensions), np.float32)
+    short = [i for i, text in enumerate(texts) if len(text) <= PART_BYTES]
+    vectors[short] = text_vectors([texts[i] for i in short], dimensions, size)
+    for i in set(range(len(texts))) - set(short):
+        for start in range(0, len(texts[i]), PART_BYTES):
+            vectors[i] += text_vectors([texts[i][start : start + PART_BYTES]], dimensions, size)[0]
+    return vectors
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -96,7 +109,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> pa.Array:
         """(language, cosine) of each text; ``und`` and 0 if it has no letters."""
-        vectors = text_vectors(texts, self.prototypes.shape[1], self.size)
+        vectors = whole_text_vectors(texts, self.prototypes.shape[1], self.size)
         likeness = unit(vectors) @ self.prototypes.T
         named = vectors.any(axis=1) & (len(self.languages) > 0)
         best = likeness.argmax(axis=1) if len(self.languages) else np.zeros(len(texts), int)
@@ -126,8 +139,8 @@ def train_languages(
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             labels, start = batch.column(0).to_pylist(), 0
-            for texts in slices(batch.column(1)):
-                vectors = unit(text_vectors(texts, dimensions, size))
+            for texts in slices(batch.column(1), PART_BYTES):
+                vectors = unit(whole_text_vectors(texts, dimensions, size))
                 own = np.array(labels[start : start + len(texts)], object)
                 for label in set(own):
                     sums[label] = sums.get(label, 0) + vectors[own == label].sum(0, dtype=np.float64)
@@ -149,4 +162,4 @@ def language(model: LanguageModel):
     Null texts and texts without letters are ``und`` with score 0; equal cosines
     go to the first language by name.
     """
-    return text_function(model.predict, "lang string, score double")
+    return text_function(model.predict, "lang string, score double", PART_BYTES)

@@ -28,16 +28,19 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[list[str]
         start = stop
 
 
-def text_function(function: Callable[[list[str]], pa.Array], returns: str) -> Callable[[str], Column]:
+def text_function(
+    function: Callable[[list[str]], pa.Array], returns: str, most_bytes: int = SLICE_BYTES
+) -> Callable[[str], Column]:
     """A Spark column function from one that maps a list of texts to an Arrow array.
 
+    The function gets about ``most_bytes`` of text at a time.
     Only the text column travels to Python, so other columns of the frame
     keep their names and values whatever they are called.
     """
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [function(part) for part in slices(texts)] or [function([])]
+        parts = [function(part) for part in slices(texts, most_bytes)] or [function([])]
         return pa.concat_arrays(parts)
 
     return apply
