@@ -30,6 +30,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 UNSEEN = frozenset("script style noscript template head title svg math iframe object select option textarea button".split())
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li"}), "td": frozenset({"td", "th"}), "tr": frozenset({"tr"})}
 NAME_WORD = re.compile(r"[a-z]+")
+#: A tag that the end of the page cuts off; it is no text.
+CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 
 @dataclass
@@ -97,7 +99,7 @@ class BlockReader(HTMLParser):
 
 def read_blocks(html: str) -> list[Block]:
     reader = BlockReader()
-    reader.feed(html)
+    reader.feed(CUT_TAG.sub("", html))
     reader.close()
     reader.end_block()
     return reader.blocks

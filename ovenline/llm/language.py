@@ -153,7 +153,7 @@ def train_languages(
     parts = sample.select(label_column, text_column).mapInArrow(bundle, "label string, place long, value double")
     totals = parts.groupBy("label", "place").agg(F.sum("value").alias("value")).toPandas()
     wide = totals.pivot(index="label", columns="place", values="value").sort_index()
-    return LanguageModel(tuple(wide.index), unit(wide.to_numpy(np.float32).reshape(len(wide), -1)), size)
+    return LanguageModel(tuple(wide.index), unit(wide.to_numpy(np.float32).reshape(-1, dimensions)), size)
 
 
 def language(model: LanguageModel):
