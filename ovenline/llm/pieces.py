@@ -67,7 +67,9 @@ class PieceCoder:
         self.pieces = [self.library.id_to_piece(i) for i in range(size)]
         self.bytes = {self.pieces[i]: i for i in range(size) if self.library.is_byte(i)}
         self.byte_ids = [self.bytes.get(f"<0x{byte:02X}>", self.library.unk_id()) for byte in range(256)]
-        self.byte_of = {self.bytes[f"<0x{byte:02X}>"]: byte for byte in range(256) if f"<0x{byte:02X}>" in self.bytes}
+        self.plain = [piece.replace(GAP, " ").encode() for piece in self.pieces]
+        for name, i in self.bytes.items():
+            self.plain[i] = bytes([int(name[3:5], 16)])
         self.ids, self.scores, self.found = {}, {}, ahocorasick.Automaton()
         for i, piece in enumerate(self.pieces):
             if not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i)):
@@ -129,10 +131,7 @@ class PieceCoder:
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids; byte pieces that are no UTF-8 become replacement marks."""
-        parts = (
-            bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].replace(GAP, " ").encode()
-            for i in np.frombuffer(ids, "<u4").tolist()
-        )
+        parts = map(self.plain.__getitem__, np.frombuffer(ids, "<u4").tolist())
         return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
 
 
