@@ -83,7 +83,9 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document (count and checksum) and whether they decode to the same text."""
     model = Path(model_file or tokenizer_file("piece_bpe_32k.model")).read_bytes()
-    encoded = documents(spark, data_dir).select("doc_id", "text", encode_pieces(model)("text").alias("ids"))
+    # Spark repeats a deterministic function in every expression that reads its result.
+    encode = encode_pieces(model).asNondeterministic()
+    encoded = documents(spark, data_dir).select("doc_id", "text", encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
