@@ -11,8 +11,8 @@ merging the whole text arrives at. Letters without a piece become byte pieces.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -26,7 +26,6 @@ from ovenline.llm.texts import text_function
 from ovenline.llm.token_counts import Memo
 
 GAP = "▁"
-WORDS = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 BPE = 2
 
 
@@ -56,6 +55,36 @@ def model_fields(message: bytes) -> Iterable[tuple[int, int | bytes]]:
             at += size
 
 
+def alphabets(pieces: Iterable[str]) -> list[str]:
+    """Groups of letters that occur together in pieces; no piece holds letters of two groups."""
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        letters = set(piece) - {GAP}
+        if not letters <= group.get(piece[-1], set()):
+            joined = letters.union(*(group.get(letter, ()) for letter in letters))
+            group |= dict.fromkeys(joined, joined)
+    return ["".join(sorted(letters)) for letters in {id(letters): letters for letters in group.values()}.values()]
+
+
+def stretches(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a normalized text only where no piece can reach across."""
+    joined = [re.escape(letters) for letters in alphabets(pieces) if len(letters) > 1]
+    kinds = [*(f"[{letters}]" for letters in joined), f"[^{GAP}{''.join(joined)}]"]
+    return re.compile("|".join(f"{GAP}*{kind}+" for kind in kinds) + f"|{GAP}+")
+
+
+class Followers(dict):
+    """For every piece, whether it may stand behind one certain piece (``""`` at the start of a text)."""
+
+    def __init__(self, before: str, fits: Callable[[str, str], bool]):
+        super().__init__()
+        self.before, self.fits = before, fits
+
+    def __missing__(self, piece: str) -> bool:
+        fits = self[piece] = self.fits(self.before, piece)
+        return fits
+
+
 class PieceCoder:
     """Encodes and decodes texts with the pieces of a SentencePiece model file's content."""
 
@@ -74,10 +103,12 @@ class PieceCoder:
         for i, piece in enumerate(self.pieces):
             if not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i)):
                 self.ids[piece], self.scores[piece] = i, self.library.get_score(i)
-                self.found.add_word(piece, (len(piece), piece))
+        self.start = Followers("", self.follows)
+        for piece, score in self.scores.items():
+            self.found.add_word(piece, (len(piece), piece, score, Followers(piece, self.follows)))
         self.found.make_automaton()
-        self.by_word = not any(GAP in piece.lstrip(GAP) for piece in self.ids)
-        self.followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        by_word = not any(GAP in piece.lstrip(GAP) for piece in self.ids)
+        self.stretches = stretches(self.ids) if by_word else None
         self.known = Memo(self.encode_stretch)
 
     def merged(self, text: str) -> list[str]:
@@ -92,42 +123,48 @@ class PieceCoder:
         return parts
 
     def follows(self, before: str, piece: str) -> bool:
-        if not self.merging:
-            return True
-        fits = self.followers[before].get(piece)
-        if fits is None:
-            fits = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.followers[before][piece] = fits
-        return fits
+        return not self.merging or self.merged(before + piece) == ([before, piece] if before else [piece])
 
     def encode_stretch(self, text: str) -> bytes:
         """Ids of a normalized text as little-endian 32-bit bytes."""
         best = [0.0] + [-np.inf] * len(text)
-        last = [""] * len(best)
-        reached = 0
-        for end, (size, piece) in self.found.iter(text):
-            for gap in range(reached, end):  # letters without a piece are passed over
-                if best[gap + 1] == -np.inf:
-                    best[gap + 1], last[gap + 1] = best[gap], ""
+        last: list[Followers | None] = [self.start] + [None] * len(text)
+
+        def pass_over(end: int) -> None:
+            """Reach a position behind letters without a piece."""
             reached = end
-            start = end + 1 - size
-            score = best[start] + self.scores[piece]
-            if score > best[end + 1] and self.follows(last[start], piece):
-                best[end + 1], last[end + 1] = score, piece
+            while last[reached] is None:
+                reached -= 1
+            for at in range(reached, end):
+                best[at + 1], last[at + 1] = best[at], self.start
+
+        for end, (size, piece, score, followers) in self.found.iter(text):
+            end += 1
+            start = end - size
+            if last[start] is None:
+                pass_over(start)
+            score += best[start]
+            if score > best[end] and last[start][piece]:
+                best[end], last[end] = score, followers
+        if last[-1] is None:
+            pass_over(len(text))
         ids, at = [], len(text)
         while at:
-            if last[at]:
-                ids.append(self.ids[last[at]])
-                at -= len(last[at])
+            piece = last[at].before
+            if piece:
+                ids.append(self.ids[piece])
+                at -= len(piece)
             else:
                 at -= 1
                 ids.extend(self.byte_ids[byte] for byte in reversed(text[at].encode()))
-        return np.array(ids[::-1], "<u4").tobytes()
+        return array("I", ids[::-1]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit bytes, without begin and end marks."""
         plain = self.library.normalize(text)
-        return b"".join(map(self.known.__getitem__, WORDS.findall(plain))) if self.by_word else self.encode_stretch(plain)
+        if self.stretches is None:
+            return self.encode_stretch(plain)
+        return b"".join(map(self.known.__getitem__, self.stretches.findall(plain)))
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids; byte pieces that are no UTF-8 become replacement marks."""
