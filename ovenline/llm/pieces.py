@@ -182,6 +182,17 @@ def encode_pieces(model: bytes):
     return text_function(lambda texts: pa.array([coder(model).encode(text) for text in texts], pa.binary()), "binary")
 
 
+def encode_checked(model: bytes):
+    """Column function: struct of the piece ``ids`` of a text and whether it ``decodes_back`` from them."""
+
+    def check(texts: list[str]) -> pa.Array:
+        ids = [coder(model).encode(text) for text in texts]
+        same = [coder(model).decode(value) == text for value, text in zip(ids, texts)]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(same, pa.bool_())], ["ids", "decodes_back"])
+
+    return text_function(check, "struct<ids: binary, decodes_back: boolean>")
+
+
 def decode_pieces(model: bytes):
     """Column function: the text of a binary column of piece ids; null gives the empty text."""
 

@@ -18,7 +18,7 @@ from ovenline.llm.exact import exact_duplicates
 from ovenline.llm.extraction import main_text
 from ovenline.llm.language import LanguageModel, language, train_languages
 from ovenline.llm.packing import pack_documents, word_ids
-from ovenline.llm.pieces import decode_pieces, encode_pieces
+from ovenline.llm.pieces import encode_checked
 from ovenline.llm.simhash import near_duplicates
 from ovenline.llm.texts import documents, tokenizer_file
 from ovenline.llm.token_counts import text_bytes, token_count
@@ -83,14 +83,12 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document (count and checksum) and whether they decode to the same text."""
     model = Path(model_file or tokenizer_file("piece_bpe_32k.model")).read_bytes()
-    # Spark repeats a deterministic function in every expression that reads its result.
-    encode = encode_pieces(model).asNondeterministic()
-    encoded = documents(spark, data_dir).select("doc_id", "text", encode("text").alias("ids"))
+    encoded = documents(spark, data_dir).select("doc_id", encode_checked(model)("text").alias("e"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
-        F.crc32("ids").alias("ids_crc32"),
-        (decode_pieces(model)("ids") == F.coalesce("text", F.lit(""))).alias("decodes_back"),
+        (F.octet_length("e.ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("e.ids").alias("ids_crc32"),
+        "e.decodes_back",
     )
 
 

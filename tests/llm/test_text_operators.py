@@ -23,7 +23,7 @@ from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates
 from ovenline.llm.extraction import default_extractor
 from ovenline.llm.language import language, train_languages
 from ovenline.llm.packing import WordIds, pack_documents, plan, word_ids
-from ovenline.llm.pieces import PieceCoder
+from ovenline.llm.pieces import PieceCoder, decode_pieces, encode_checked, encode_pieces
 from ovenline.llm.simhash import drop_near_duplicates, near_duplicates
 from ovenline.llm.texts import tokenizer_file
 from ovenline.llm.token_counts import PrefixCounter
@@ -80,6 +80,16 @@ def test_pieces_equal_the_library_and_decode_back():
         assert coder.decode(ids) == text
 
 
+def test_piece_columns_round_trip(spark, odd_docs):
+    model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    checked = odd_docs.select("text", encode_pieces(model)("text").alias("ids"), encode_checked(model)("text").alias("e"))
+    library = SentencePieceProcessor(model_proto=model)
+    for row in checked.select("*", decode_pieces(model)("ids").alias("back")).collect():
+        text = row["text"] or ""
+        assert row["back"] == text and row["e"]["decodes_back"] and row["e"]["ids"] == row["ids"]
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(text)
+
+
 def test_word_ids_equal_the_tokenizer():
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
     texts, library = random_texts(2000), Tokenizer.from_str(definition)
