@@ -6,6 +6,8 @@ shop's defaults, reads the raw tables it needs and returns a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -435,3 +437,27 @@ def read_keyed_json_lines(spark: SparkSession, path: str, schema: str = ENRICHED
     from ovenline.sources.files import read_keyed_json_lines as read_lines
 
     return read_lines(spark, path, schema)
+
+
+# Fields of the record files, by the kind of record that begins their names.
+RECORD_FILES = {
+    "scraped": "name string, description string, price decimal(18,2), category string, image string, "
+    "crusts array<string>, crustSizes array<string>, prices map<string,decimal(18,2)>",
+    "products": "id string, name string, description string, price decimal(18,2), category string, image string",
+    "orders": "id string, items array<struct<productId:bigint,price:decimal(18,2),quantity:int>>",
+}
+
+
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scraped products, catalogue products and orders from the JSON line files below ``path``.
+
+    One row per line that is not blank, with the ``kind`` of its file. Fields that
+    a kind lacks are null, and so are all fields of a line that cannot be parsed.
+    """
+    from ovenline.sources.files import read_keyed_json_lines as read_lines
+
+    kinds = [
+        read_lines(spark, path, schema, keyed=kind != "scraped", files=f"{kind}-").select(F.lit(kind).alias("kind"), "*")
+        for kind, schema in RECORD_FILES.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)

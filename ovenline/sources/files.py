@@ -81,14 +81,17 @@ def with_text_leaves(kind: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def read_keyed_json_lines(spark: SparkSession, path: str, schema: T.StructType | str, keyed: bool = True) -> DataFrame:
+def read_keyed_json_lines(spark: SparkSession, path: str, schema: T.StructType | str, keyed: bool = True, files: str = "") -> DataFrame:
     """Typed records from ``key: {json}`` lines (or plain JSON lines when not keyed).
 
     Numbers may be quoted or bare, and the space behind the key may be missing.
+    Blank lines are skipped. ``files`` keeps only files with that text in their path.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    lines = spark.read.text(path)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    if files:
+        lines = lines.where(F.input_file_name().contains(files))
     if keyed:
         parts = F.split(F.col("value"), r":\s*", 2)
         lines = lines.select(parts[0].alias("key"), parts[1].alias("json"))

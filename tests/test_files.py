@@ -11,6 +11,7 @@ MENU = (
     'name,description,price,category,image\n'
     '"Margherita","Cheese, tomato",199.00,veg pizzas,/img/m.png\n'
     'Cola,"",60,beverages,/img/c.png\n'
+    '"Dip of\nthe day",,ask,dips,\n'
     '"Say ""cheese""",,99.5,sides,\n'
 )
 
@@ -21,11 +22,12 @@ def test_menu_csv_binds_by_position_and_numbers_in_file_order(spark, scratch):
     with open(os.path.join(folder, "part-0.csv"), "w") as f:
         f.write(MENU)
     rows = sorted(jobs.load_menu_csv(spark, folder).collect(), key=lambda r: r["id"])
-    assert [r["id"] for r in rows] == [1, 2, 3]
+    assert [r["id"] for r in rows] == [1, 2, 3, 4]
     assert rows[0]["name"] == "Margherita" and rows[0]["description"] == "Cheese, tomato"
     assert float(rows[0]["price"]) == 199.0 and rows[0]["category"] == "veg pizzas"
     assert rows[1]["description"] == ""
-    assert rows[2]["name"] == 'Say "cheese"' and rows[2]["description"] is None and rows[2]["image"] is None
+    assert rows[2]["name"] == "Dip of\nthe day" and rows[2]["price"] is None and rows[2]["category"] == "dips"
+    assert rows[3]["name"] == 'Say "cheese"' and rows[3]["description"] is None and rows[3]["image"] is None
     assert all(r["created_at"] is not None and r["created_at"] == r["updated_at"] for r in rows)
 
 
