@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenline.functions.time import in_period, shop_local, to_timedelta, to_utc_datetime
@@ -169,10 +169,14 @@ def user_order_summary(orders: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def email_key() -> Column:
+    """The email without its case and surrounding white space."""
+    return F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
+
+
 def duplicate_users(users: DataFrame) -> DataFrame:
     """Customers registered more than once, by email ignoring case and surrounding white space."""
-    key = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    u = users.where(F.col("email").isNotNull()).select(key.alias("email_key"), "id")
+    u = users.where(F.col("email").isNotNull()).select(email_key().alias("email_key"), "id")
     g = u.groupBy("email_key").agg(F.count(F.lit(1)).alias("users"), F.array_sort(F.collect_list("id")).alias("ids"))
     return g.where(F.col("users") >= 2).select("email_key", "ids", "users")
 

@@ -68,12 +68,14 @@ def product_price_history(changes: DataFrame) -> DataFrame:
 
 
 def product_table_at(changes: DataFrame, as_of) -> DataFrame:
-    """The product table as it stood at ``as_of``, by arrival order (msg_time, msg_offset).
+    """The product table as it stood at ``as_of`` (None: after all changes), by arrival order (msg_time, msg_offset).
 
     Per product the last non-tombstone record decides: a delete removes it, any
     other operation makes its after image the row.
     """
-    arrived = changes.where((F.col("msg_time") <= ts_lit(as_of)) & F.col("op").isNotNull())
+    arrived = changes.where(F.col("op").isNotNull())
+    if as_of is not None:
+        arrived = arrived.where(F.col("msg_time") <= ts_lit(as_of))
     last = latest_by_key(arrived.select("key_id", "op", "after", "msg_time", "msg_offset"), ["key_id"], ["msg_time", "msg_offset"])
     present = last.where(F.col("op") != "d")
     return present.select(

@@ -41,6 +41,19 @@ def orders_enriched_upsert(orders: DataFrame, status_feed: DataFrame) -> DataFra
     return hist.withColumn("is_current", F.row_number().over(w) == 1).select(*HISTORY_COLUMNS)
 
 
+def enriched_orders_json(history: DataFrame) -> DataFrame:
+    """Status versions with their orders as keyed JSON records (key = order id), nulls written out."""
+    items = F.transform("items", lambda i: F.struct(i["product_id"].alias("productId"), i["quantity"], i["price"]))
+    value = F.to_json(
+        F.struct(
+            "id", F.col("user_id").cast("string").alias("userId"), "status",
+            F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("createdAt"), "price", items.alias("items"),
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    return history.select(F.col("id").alias("key"), value.alias("value"))
+
+
 def status_quarantine(orders: DataFrame, status_feed: DataFrame, within=JOIN_WINDOW) -> DataFrame:
     """Distinct status records that cannot become a status version, with the first reason."""
     w = to_timedelta(within)

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenline.functions.geo import SHOP_LAT, SHOP_LON
-from ovenline.operators import basket, dashboard, delivery, order_page, orders as order_ops
+from ovenline.operators import basket, customers, dashboard, delivery, order_page, orders as order_ops
 from ovenline.operators import positions as pos_ops
 from ovenline.operators import products as product_ops
 from ovenline.operators import statuses as status_ops
 from ovenline.plans import inputs
 from ovenline.plans.inputs import DEFAULT_AS_OF
+from ovenline.session import stored, work_dir
 from ovenline.sources import feeds
 from ovenline.sources.tables import read_table
 
@@ -168,6 +169,34 @@ def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.duplicate_users(inputs.users(spark, data_dir))
 
 
+def merge_duplicate_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per customer, credited with the orders of all ids they registered.
+
+    Writes the mapping of ids (``user_ids``) and the orders under their merged
+    customers (``orders``, partitioned by day) below ``out_dir``, by default a
+    new folder under the checkpoint root.
+    """
+    out = out_dir or work_dir(spark, "merged-users")
+    users = inputs.users(spark, data_dir)
+    customers.master_ids(users).write.mode("overwrite").parquet(f"{out}/user_ids")
+    masters = spark.read.parquet(f"{out}/user_ids")
+    orders = customers.with_master_ids(inputs.orders(spark, data_dir), masters)
+    orders.write.mode("overwrite").partitionBy("dt").parquet(f"{out}/orders")
+    return customers.merge_users(users, masters, spark.read.parquet(f"{out}/orders"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` products for every customer that they never ordered, by what is bought together."""
+    lines = order_ops.order_items_enrich(inputs.orders(spark, data_dir), inputs.versions(spark, data_dir), keep=("user_id",))
+    bought = stored(lines.select("user_id", "order_id", "product_id").distinct())
+    return customers.recommend_products(
+        bought.select("user_id", "product_id").distinct(),
+        basket.product_pair_affinity(bought),
+        product_table_from_changes(spark, data_dir, as_of=None),
+        k,
+    )
+
+
 def arrival_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.arrival_lag_stats(inputs.orders(spark, data_dir, with_arrival=True))
 
@@ -183,14 +212,16 @@ def orders_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.status_history(spark, data_dir)
 
 
+def enriched_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_ops.enriched_orders_json(inputs.status_history(spark, data_dir))
+
+
 def status_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status records that give no status version, written to their own table and read back.
 
     The table goes to ``out_dir`` (a new folder under the checkpoint root
     when not given), replacing an earlier run's content there.
     """
-    from ovenline.session import work_dir
-
     out = out_dir or work_dir(spark, "status-quarantine")
     rejected = status_ops.status_quarantine(inputs.orders(spark, data_dir), read_table(spark, data_dir, "status_feed"))
     rejected.write.mode("overwrite").parquet(out)

@@ -65,6 +65,27 @@ def test_enriched_items_json_round_trip(spark, request, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_enriched_orders_json_round_trip(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+
+    def record(row):
+        items = row["items"] and [
+            {"productId": i["product_id"], "quantity": i["quantity"], "price": number(i["price"])} for i in row["items"]
+        ]
+        return {
+            "id": row["id"], "userId": str(row["user_id"]), "status": row["status"],
+            "createdAt": row["ts"].isoformat(timespec="milliseconds"), "price": number(row["price"]), "items": items,
+        }
+
+    def number(value):
+        return None if value is None else float(value)
+
+    wanted = [json.dumps(record(row), sort_keys=True) for row in jobs.orders_enriched_upsert(spark, data_dir).collect()]
+    got = [json.loads(row["value"]) for row in jobs.enriched_orders_json(spark, data_dir).collect()]
+    assert sorted(json.dumps(value, sort_keys=True) for value in got) == sorted(wanted)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_snapshot_to_changelog_round_trip(spark, request, folder):
     sf001 = request.getfixturevalue(folder)
