@@ -2,72 +2,22 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-
-# Python tasks receive this module by value, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = "product_a long, product_b long, n long"
-
-# Largest product block multiplied at once inside a task (block x block counts).
-BLOCK = 1024
-
-
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Co-occurrence counts of each Arrow batch of baskets, as the upper triangle of A^T A.
-
-    A is the basket-by-product 0/1 matrix of one batch. Products are processed
-    in blocks so memory stays bounded however many products exist.
-    """
-    for batch in batches:
-        baskets = [np.asarray(b, dtype="int64") for b in batch["products"]]
-        baskets = [b for b in baskets if len(b) >= 2]
-        if baskets:
-            yield from _batch_pairs(baskets)
-
-
-def _batch_pairs(baskets: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-    lengths = np.fromiter((len(b) for b in baskets), dtype="int64", count=len(baskets))
-    flat = np.concatenate(baskets)
-    rows = np.repeat(np.arange(len(baskets)), lengths)
-    uniq, cols = np.unique(flat, return_inverse=True)
-    p = len(uniq)
-    for i0 in range(0, p, BLOCK):
-        for j0 in range(i0, p, BLOCK):
-            a = np.zeros((len(baskets), min(BLOCK, p - i0)), dtype="float32")
-            b = np.zeros((len(baskets), min(BLOCK, p - j0)), dtype="float32")
-            mi = (cols >= i0) & (cols < i0 + BLOCK)
-            mj = (cols >= j0) & (cols < j0 + BLOCK)
-            a[rows[mi], cols[mi] - i0] = 1
-            b[rows[mj], cols[mj] - j0] = 1
-            c = (a.T @ b).astype("int64")
-            ii, jj = np.nonzero(c)
-            pa, pb = ii + i0, jj + j0
-            keep = pa < pb
-            if keep.any():
-                yield pd.DataFrame({
-                    "product_a": uniq[pa[keep]], "product_b": uniq[pb[keep]], "n": c[ii[keep], jj[keep]],
-                })
 
 
 def product_pair_affinity(lines: DataFrame) -> DataFrame:
     """For each pair of products bought together, the orders holding both and each alone.
 
-    Baskets (the distinct products of an order) are counted per task with a
-    matrix product, then the partial counts are summed by a shuffle on the
-    pair; no per-order pair rows are produced.
+    An order has few distinct products, so its pairs are spread out inside the
+    task and counted there before the shuffle on the pair.
     """
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
     singles = baskets.select(F.explode("products").alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("orders"))
-    pairs = baskets.select("products").mapInPandas(_pair_counts, PAIR_SCHEMA)
-    pairs = pairs.groupBy("product_a", "product_b").agg(F.sum("n").alias("orders_together"))
+    firsts = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     a = singles.select(F.col("p").alias("product_a"), F.col("orders").alias("orders_a"))
     b = singles.select(F.col("p").alias("product_b"), F.col("orders").alias("orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b").select(
