@@ -13,10 +13,14 @@ LINE_COLUMNS = [
 ]
 
 
-def explode_items(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per order line with its 0-based position; an empty list gives no rows."""
+def explode_items(orders: DataFrame, keep: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
+    """One row per order line with its 0-based position.
+
+    An empty list gives no rows, or with ``keep_empty`` one row without a position.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     cols = [F.col("id").alias("order_id"), "ts", "dt", *keep]
-    exploded = orders.select(*cols, F.posexplode("items").alias("line_no", "item"))
+    exploded = orders.select(*cols, explode("items").alias("line_no", "item"))
     return exploded.select(
         *[c for c in exploded.columns if c not in ("item",)],
         F.col("item.product_id").alias("product_id_text"),
@@ -117,7 +121,7 @@ def enriched_items_json(lines: DataFrame) -> DataFrame:
 
 def order_price_audit(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Stated total versus the order's own lines and versus catalogue prices at order time."""
-    lines = explode_items(orders)
+    lines = explode_items(orders, keep=("price",), keep_empty=True)
     lines = lines.withColumn("_line_amt", F.col("quantity") * F.col("line_price"))
     v = versions.select(F.col("product_id").alias("_pid"), "valid_from", "valid_to", F.col("price").alias("_cat_price"))
     pid = F.col("product_id_text").try_cast("bigint")
@@ -128,18 +132,18 @@ def order_price_audit(orders: DataFrame, versions: DataFrame) -> DataFrame:
     )
     priced = lines.join(v, cond, "left")
     cat_amt = F.col("quantity").cast("decimal(18,0)") * F.col("_cat_price").cast("decimal(20,6)")
-    per_order = priced.groupBy("order_id").agg(
+    out = priced.groupBy("order_id", "price").agg(
+        F.count("line_no").alias("_count"),
         F.sum("_line_amt").alias("_lines"),
         F.max(F.when(F.col("_line_amt").isNull(), 1).otherwise(0)).alias("_line_null"),
         F.sum(cat_amt).alias("_cat"),
         F.max(F.when(cat_amt.isNull(), 1).otherwise(0)).alias("_cat_null"),
     )
-    out = orders.select("id", "price").join(per_order, orders["id"] == per_order["order_id"], "left")
-    line_total = F.when(F.col("order_id").isNull(), F.lit(0).cast("decimal(18,2)")).when(
+    line_total = F.when(F.col("_count") == 0, F.lit(0).cast("decimal(18,2)")).when(
         F.col("_line_null") == 0, F.round(F.col("_lines"), 2).cast("decimal(18,2)"))
-    cat_total = F.when(F.col("order_id").isNull(), F.lit(0).cast("decimal(18,2)")).when(
+    cat_total = F.when(F.col("_count") == 0, F.lit(0).cast("decimal(18,2)")).when(
         F.col("_cat_null") == 0, F.round(F.col("_cat"), 2).cast("decimal(18,2)"))
-    out = out.select("id", "price", line_total.alias("line_total"), cat_total.alias("catalogue_total"))
+    out = out.select(F.col("order_id").alias("id"), "price", line_total.alias("line_total"), cat_total.alias("catalogue_total"))
     return out.withColumns({
         "price_matches_lines": F.col("price") == F.col("line_total"),
         "lines_match_catalogue": F.col("line_total") == F.col("catalogue_total"),
