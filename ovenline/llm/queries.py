@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenline.llm.archives import read_archives, write_archives
-from ovenline.llm.compression import judge_quality
+from ovenline.llm.compression import CompressionRule, judge_quality, train_quality
 from ovenline.llm.exact import exact_duplicates
 from ovenline.llm.extraction import main_text
 from ovenline.llm.language import LanguageModel, language, train_languages
@@ -75,9 +75,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule(spark: SparkSession, data_dir: str) -> CompressionRule:
+    """Compression bands learned from the labelled documents outside fold 2 of 5."""
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 2)
+    return train_quality(documents(spark, data_dir), labels)
+
+
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics, compression ratios and quality verdict of every document."""
-    return judge_quality(documents(spark, data_dir))
+    return judge_quality(documents(spark, data_dir), rule=quality_rule(spark, data_dir))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ All texts, labels and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -18,17 +19,19 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ovenline.llm.archives import read_archives, write_archives
-from ovenline.llm.compression import judge_quality
+from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
 from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates
 from ovenline.llm.extraction import default_extractor
 from ovenline.llm.language import language, train_languages
 from ovenline.llm.packing import WordIds, pack_documents, plan, word_ids
 from ovenline.llm.pieces import PieceCoder, decode_pieces, encode_checked, encode_pieces
+from ovenline.llm.queries import fold, judge_documents
 from ovenline.llm.simhash import drop_near_duplicates, near_duplicates
 from ovenline.llm.texts import tokenizer_file
 from ovenline.llm.token_counts import PrefixCounter
 from ovenline.llm.toxicity import ToxicityModel, toxicity, train_toxicity
 from ovenline.session import work_dir
+from ovenline.sources.tables import read_table
 
 LETTERS = " \n\t  ABcthe.,!'sé漢🙂١2́İß<|>"
 SCHEMA = "doc_id long, text string, kept string, digest string, print string, score string"
@@ -180,6 +183,28 @@ def test_quality_keeps_prose_and_rejects_repetition_and_noise(spark):
     assert [rows[6][name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == [13, 13, 1, 1, 12]
 
 
+def test_learned_quality_rejects_encoded_text_of_every_length():
+    rng = random.Random(4)
+    words = ["".join(rng.choice("the ing er on at re is".split()) for _ in range(rng.randint(1, 4))) for _ in range(3000)]
+    prose = [" ".join(rng.choices(words, k=rng.randint(40, 1500))) for _ in range(800)]
+    rule = learn_rule(prose[:600])
+    assert np.mean(measure(prose[600:], rule).field("in_band").to_pylist()) > 0.97
+    for size in (*LEARNED_FROM, 8192, 16384, 65536):
+        noise = rng.randbytes(2 * size)
+        for text in (noise.hex(), base64.b64encode(noise).decode()):
+            for width in (2, 8, 64):
+                parted = " ".join(text[at : at + width] for at in range(0, len(text), width))
+                assert not measure([parted[: size * 3 // 2]], rule)[0]["in_band"].as_py(), (size, width)
+
+
+def test_learned_quality_agrees_with_held_out_labels(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) == 2)
+    judged = judge_documents(spark, folder).where("not base_failed").join(labels, "doc_id")
+    kept = {row["quality"]: row["share"] for row in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.98 and kept[0] < 0.5
+
+
 def test_extractor_takes_the_article_only():
     page = (
         "<html><head><title>t</title><style>p{}</style><script>var a='</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
