@@ -6,10 +6,16 @@ products, and a text's vector bundles its n-grams by adding them up. Vectors of
 different n-grams are nearly orthogonal, so the cosine of two texts tells how
 alike their n-gram counts are. A language's prototype bundles the texts known to
 be in it, and a text gets the language of the nearest prototype.
+
+The cosine of a text of a few letters is as small as that of unrelated texts, so
+it cannot tell whether the language is known at all. The script can: texts
+without a letter in the script of any known language are in none of them.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,6 +32,8 @@ WORD_EDGE = ord(" ")
 GROUP_CELLS = 2 << 20
 #: Text handled at once; every letter takes about a hundred bytes meanwhile.
 PART_BYTES = 1 << 19
+#: A language is written in the scripts that at least this share of its texts has letters of.
+LEAST_SCRIPT_SHARE = 0.1
 
 
 @lru_cache(maxsize=1 << 14)
@@ -33,6 +41,12 @@ def letter_vector(code: int, dimensions: int) -> np.ndarray:
     return np.random.default_rng(code).integers(0, 2, dimensions, np.int8) * 2 - 1
 
 
+@lru_cache(maxsize=1 << 16)
+def script(letter: str) -> str:
+    """Script of a letter by the first word of its Unicode name; empty for other characters."""
+    return unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+
+
 def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case letters of all texts with one word edge around words, and the text each belongs to."""
     lowered = [f" {text.lower()} " for text in texts]
@@ -106,12 +120,14 @@ class LanguageModel:
     languages: tuple[str, ...]
     prototypes: np.ndarray
     size: int
+    scripts: frozenset[str]
 
     def predict(self, texts: list[str]) -> pa.Array:
-        """(language, cosine) of each text; ``und`` and 0 if it has no letters."""
+        """(language, cosine) of each text; ``und`` and 0 if it has no letters of a known script."""
         vectors = whole_text_vectors(texts, self.prototypes.shape[1], self.size)
         likeness = unit(vectors) @ self.prototypes.T
-        named = vectors.any(axis=1) & (len(self.languages) > 0)
+        written = [any(script(letter) in self.scripts for letter in text) for text in texts]
+        named = vectors.any(axis=1) & np.array(written, bool) & (len(self.languages) > 0)
         best = likeness.argmax(axis=1) if len(self.languages) else np.zeros(len(texts), int)
         languages = [self.languages[i] if known else UNKNOWN for i, known in zip(best, named)]
         scores = np.where(named, np.clip(likeness.max(axis=1, initial=0.0), 0.0, 1.0), 0.0)
@@ -137,6 +153,7 @@ def train_languages(
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
+        written: Counter[tuple[str, str]] = Counter()
         for batch in batches:
             labels, start = batch.column(0).to_pylist(), 0
             for texts in slices(batch.column(1), PART_BYTES):
@@ -144,22 +161,33 @@ def train_languages(
                 own = np.array(labels[start : start + len(texts)], object)
                 for label in set(own):
                     sums[label] = sums.get(label, 0) + vectors[own == label].sum(0, dtype=np.float64)
+                for label, text in zip(own, texts):  # the empty script counts the texts
+                    written.update((label, name) for name in {"", *map(script, set(text))})
                 start += len(texts)
         for label, total in sums.items():
             yield pa.RecordBatch.from_pydict({
-                "label": pa.array([label] * dimensions), "place": pa.array(np.arange(dimensions)), "value": pa.array(total)
+                "label": pa.array([label] * dimensions), "script": pa.nulls(dimensions, pa.string()),
+                "place": pa.array(np.arange(dimensions)), "value": pa.array(total),
+            })
+        for (label, name), count in written.items():
+            yield pa.RecordBatch.from_pydict({
+                "label": pa.array([label]), "script": pa.array([name]), "place": pa.array([-1]), "value": pa.array([float(count)])
             })
 
-    parts = sample.select(label_column, text_column).mapInArrow(bundle, "label string, place long, value double")
-    totals = parts.groupBy("label", "place").agg(F.sum("value").alias("value")).toPandas()
-    wide = totals.pivot(index="label", columns="place", values="value").sort_index()
-    return LanguageModel(tuple(wide.index), unit(wide.to_numpy(np.float32).reshape(-1, dimensions)), size)
+    parts = sample.select(label_column, text_column).mapInArrow(bundle, "label string, script string, place long, value double")
+    totals = parts.groupBy("label", "script", "place").agg(F.sum("value").alias("value")).toPandas()
+    counts = {(row.label, row.script): row.value for row in totals[totals.place < 0].itertuples()}
+    scripts = frozenset(
+        name for (label, name), count in counts.items() if name and count >= LEAST_SCRIPT_SHARE * counts[label, ""]
+    )
+    wide = totals[totals.place >= 0].pivot(index="label", columns="place", values="value").sort_index()
+    return LanguageModel(tuple(wide.index), unit(wide.to_numpy(np.float32).reshape(-1, dimensions)), size, scripts)
 
 
 def language(model: LanguageModel):
     """Column function: struct of ``lang`` and ``score`` (cosine, 0 to 1) of a text.
 
-    Null texts and texts without letters are ``und`` with score 0; equal cosines
+    Null texts and texts without letters of a known script are ``und`` with score 0; equal cosines
     go to the first language by name.
     """
     return text_function(model.predict, "lang string, score double", PART_BYTES)

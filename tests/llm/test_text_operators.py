@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from ovenline.llm.archives import read_archives, write_archives
 from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
 from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates
@@ -233,6 +234,13 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert docs.select(language(empty)("text")["lang"]).distinct().collect() == [("und",)]
 
 
+def test_short_texts_stay_and_unknown_scripts_go(spark, sf001):
+    known = ["Avec.", "A.", "Y", "Öl", "Él.", "Был 漢字 and"]
+    unknown = ["Привет", "漢字かな交じり文", "Καλημέρα κόσμε " * 50, "שלום", "12 !", "", None]
+    kept = keep_known_languages(spark, frame(spark, known + unknown), sf001)
+    assert {row["text"] for row in kept.collect()} == set(known)
+
+
 def test_toxicity_learns_insults_and_judges_clauses(spark):
     rng = random.Random(4)
     rows = []
