@@ -1,4 +1,4 @@
-"""Exact duplicates by a tree merge of sorted digest runs.
+"""Exact duplicates by a tree merge of digest runs by grouping.
 
 Every document belongs to one of ``fan_in ** levels`` runs by a hash of its
 id. A run is a table of distinct digests, each with the id to keep and its
