@@ -28,6 +28,8 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg math iframe object select option textarea button".split())
+#: Elements that may stand in a page's head; any other one ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li"}), "td": frozenset({"td", "th"}), "tr": frozenset({"tr"})}
 NAME_WORD = re.compile(r"[a-z]+")
 #: A tag that the end of the page cuts off; it is no text.
@@ -60,7 +62,14 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(text, share, names, any(main for _, _, main in self.open)))
         self.parts, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        """End a head whose closing tag is left out, as HTML allows."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in INLINE:
             self.in_link += tag == "a"
             if tag == "br":
@@ -91,6 +100,8 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not any(tag in UNSEEN for tag, _, _ in self.open):
             self.parts.append(data)
             if self.in_link:

@@ -22,7 +22,7 @@ from corpus_pipeline import keep_known_languages
 from ovenline.llm.archives import read_archives, write_archives
 from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
 from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates
-from ovenline.llm.extraction import default_extractor
+from ovenline.llm.extraction import default_extractor, read_blocks
 from ovenline.llm.language import language, train_languages
 from ovenline.llm.packing import WordIds, pack_documents, plan, word_ids
 from ovenline.llm.pieces import PieceCoder, decode_pieces, encode_checked, encode_pieces
@@ -217,6 +217,15 @@ def test_extractor_takes_the_article_only():
     assert [extractor.extract(text) for text in ("", "<script>x", "<p", "</artic")] == [""] * 4
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>", "<b>Bold</b> "])
+def test_text_after_a_head_without_end_tag_is_read(start):
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x>no</noscript><style>p{}</style>\n"
+    texts = [[block.text for block in read_blocks(page)] for page in (f"{head}{start}Some text<p>More.", f"{head}</head>{start}Some text<p>More.")]
+    assert texts[0] == texts[1] and texts[0][-1] == "More." and texts[0][0].endswith("Some text")
+    article = "<article><h1>A title</h1><p>First paragraph of the text.</p><p>Second one.</p></article>"
+    assert default_extractor().extract(f"{head}<body>{article}") == "A title\nFirst paragraph of the text.\nSecond one."
+
+
 def made_up(rng: random.Random, parts: str) -> str:
     return " ".join("".join(rng.choice(parts.split()) for _ in range(rng.randint(1, 3))) for _ in range(40))
 
