@@ -1,7 +1,7 @@
-"""Jobs that apply the text operators to the ``documents`` and ``pages`` tables of a folder.
+"""Jobs that apply the operators to the ``documents``, ``pages`` and ``embeddings`` tables of a folder.
 
 Each takes ``(spark, data_dir)``, reads the tables whole and returns a row for
-every document, page or packed piece. Tokenizer files come from the folder in
+every document, page, packed piece or vector. Tokenizer files come from the folder in
 ``TOKENIZER_DIR`` unless a path is given.
 """
 
@@ -23,6 +23,8 @@ from ovenline.llm.simhash import near_duplicates
 from ovenline.llm.texts import documents, tokenizer_file
 from ovenline.llm.token_counts import text_bytes, token_count
 from ovenline.llm.toxicity import ToxicityModel, toxicity, train_toxicity
+from ovenline.llm.vector_duplicates import near_duplicate_vectors
+from ovenline.llm.whitening import whiten_vectors
 from ovenline.session import work_dir
 from ovenline.sources.tables import read_table
 
@@ -132,3 +134,15 @@ def packed_pieces(docs: DataFrame, window: int = 4096, end_id: int = 2, tokenize
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in the packed sequences."""
     return packed_pieces(documents(spark, data_dir)).drop("ids")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four leading components, with unit variance, and how exact they are."""
+    white = whiten_vectors(read_table(spark, data_dir, "embeddings"), components=4)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of similar embeddings for every embedding; the smallest id of a group is kept."""
+    found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least_cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
