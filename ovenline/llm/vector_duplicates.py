@@ -135,7 +135,7 @@ def fit_index(sample: np.ndarray, total: int, least_cosine: float) -> VectorInde
         if not kept or (centroids[kept] @ centroids[number]).max() < least_cosine:
             kept.append(int(number))
     index = VectorIndex(least_cosine, centroids[kept], 1)
-    while comb(len(kept), index.named) < wanted and index.named < min(4, len(kept)):
+    while 8 * comb(len(kept), index.named) < wanted and index.named < min(4, len(kept)):
         index.named += 1
     trial = sample[random.permutation(len(sample))[:CALIBRATED_ON]]
     other = moved(trial, least_cosine, random)
@@ -159,56 +159,51 @@ def fit_index(sample: np.ndarray, total: int, least_cosine: float) -> VectorInde
     return index
 
 
-def enter_lists(vectors: DataFrame, index: VectorIndex, cores: list[int]) -> DataFrame:
-    """A row for each vector and list: its codes there, all its lists and its core, if it is among ``cores``."""
-    length, large = index.centroids.shape[1], np.array(sorted(cores), np.int64)
+def code_vectors(distinct: DataFrame, index: VectorIndex) -> DataFrame:
+    """For each node its lists, its codes in each of them, and its centroid if it lies in that one's core."""
+    length = index.centroids.shape[1]
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 4096):
                 batch = whole.slice(start, 4096)
                 rows = unpack(batch.column("packed"), length, np.float64)
-                lists = index.lists(nearest(rows, index.centroids, index.probes))
-                core = batch.column("core").to_numpy(zero_copy_only=False)
-                core = np.where(np.isin(core, large), core, -1)
-                names = pa.array([row.tobytes() for row in lists])
-                for at in range(lists.shape[1]):
-                    codes = index.codes(rows - index.origin(lists[:, at]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(lists[:, at]), pa.array(core), batch.column("node"), batch.column("copies"),
-                         batch.column("packed"), pa.array([row.tobytes() for row in codes]), names],
-                        ["list", "core", "node", "copies", "packed", "codes", "lists"],
-                    )
-
-    return vectors.select("node", "copies", "packed", "core").mapInArrow(
-        enter, "list long, core long, node long, copies long, packed binary, codes binary, lists binary"
-    )
+                near = nearest(rows, index.centroids, index.probes)
+                lists = index.lists(near)
+                codes = np.stack([index.codes(rows - index.origin(own)) for own in lists.T], 1)
+                inside = np.einsum("ij,ij->i", rows, index.centroids[near[:, 0]]) >= index.core_cosine()
+                ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * lists.shape[1])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node"), pa.array(np.where(inside, near[:, 0], -1)),
+                     pa.ListArray.from_arrays(ends, pa.array(lists.ravel())), pa.array([row.tobytes() for row in codes])],
+                    ["node", "core", "lists", "codes"],
+                )
 
+    return distinct.select("node", "packed").mapInArrow(code, "node long, core long, lists array<long>, codes binary")
 
-def meeting_blocks(entries: DataFrame, index: VectorIndex, cores: list[int]) -> DataFrame:
-    """The entries with the pairs of blocks in which they meet others of their list.
 
-    Blocks of one core never meet, nor do those of cores too far apart for any link.
+def meeting_blocks(coded: DataFrame, index: VectorIndex, cores: list[int]) -> DataFrame:
+    """A row for each node and pair of blocks in which it meets others of one of its lists.
+
+    A list's members outside ``cores`` and those of each core are cut into blocks of
+    their own. Blocks of one core never meet, nor do those of cores too far apart for any link.
     """
     near = index.centroids[cores] @ index.centroids[cores].T >= np.cos(2 * np.arccos(index.least_cosine))
     close = [f"{cores[a]} {cores[b]}" for a, b in np.argwhere(np.triu(near, 1)).tolist()]
-    sizes = entries.groupBy("list", "core").count()
+    core = F.when(F.col("core").isin(cores), F.col("core")).otherwise(-1).alias("core")
+    entries = coded.select("node", core, F.posexplode("lists").alias("at", "list"))
     last = F.ceil(F.col("count") / BLOCK_ROWS) - 1
-    blocks = stored(sizes.select("list", "core", (last + 1).alias("blocks"), F.explode(F.sequence(F.lit(0), last)).alias("block")))
-    a = blocks.select("list", F.struct("core", "block").alias("one"))
-    b = blocks.select("list", F.struct("core", "block").alias("two"))
+    counts = stored(entries.groupBy("list", "core").count().select("list", "core", last.alias("last")))
+    blocks = counts.select("list", "core", F.explode(F.sequence(F.lit(0), "last")).alias("block"))
+    blocks = blocks.select("list", F.struct("core", "block").alias("one"))
     both = F.concat_ws(" ", F.least("one.core", "two.core"), F.greatest("one.core", "two.core"))
     meets = (F.least("one.core", "two.core") < 0) | both.isin(close)
-    pairs = a.join(b, "list").where((F.col("one") <= F.col("two")) & meets)
+    pairs = blocks.join(blocks.withColumnRenamed("one", "two"), "list").where((F.col("one") <= F.col("two")) & meets)
     sides = pairs.select("list", "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("own"))
-    counts = blocks.where("block = 0").select("list", "core", "blocks")
-    placed = entries.join(counts, ["list", "core"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    to = sides.select("list", F.col("own.core").alias("core"), F.col("own.block").alias("block"), "one", "two")
-    met = placed.join(to, ["list", "core", "block"])
-    first = F.struct("core", "block") == F.col("one")
-    return met.select(
-        "list", "one", "two", first.alias("first"), (F.col("one") == F.col("two")).alias("alone"),
-        "node", "copies", "packed", "codes", "lists",
+    block = F.pmod(F.xxhash64("node"), F.col("last") + 1).alias("block")
+    placed = entries.join(counts, ["list", "core"]).select("node", "at", "list", F.struct("core", block).alias("own"))
+    return placed.join(sides, ["list", "own"]).select(
+        "node", "at", "list", "one", "two", (F.col("own") == F.col("one")).alias("first"), (F.col("one") == F.col("two")).alias("alone")
     )
 
 
@@ -231,8 +226,10 @@ def search(index: VectorIndex):
 
     def links(table: pa.Table) -> pa.Table:
         column = lambda name: table.column(name).combine_chunks()
-        rows, codes = unpack(column("packed"), length, np.float64), unpack(column("codes"), len(index.books), np.uint8)
-        lists = np.frombuffer(b"".join(column("lists").to_pylist()), np.int64).reshape(len(rows), -1)
+        rows = unpack(column("packed"), length, np.float64)
+        lists = column("lists").flatten().to_numpy().reshape(len(rows), -1)
+        codes = unpack(column("codes"), len(index.books), np.uint8).reshape(len(rows), -1, len(index.books))
+        codes = codes[np.arange(len(rows)), column("at").to_numpy()]
         node, copies = column("node").to_numpy(), column("copies").to_numpy()
         own, alone = table.column("list")[0].as_py(), table.column("alone")[0].as_py()
         first = column("first").to_numpy(zero_copy_only=False)
@@ -313,24 +310,15 @@ def near_duplicate_vectors(
 
 def linked_nodes(distinct: DataFrame, index: VectorIndex) -> DataFrame:
     """(node, links, root): links found for a node, and one node that stands for all of these."""
-    length = index.centroids.shape[1]
-
-    @F.arrow_udf("long")
-    def core(packed: pa.Array) -> pa.Array:
-        rows = unpack(packed, length, np.float64)
-        home = nearest(rows, index.centroids)[:, 0] if len(rows) else np.empty(0, np.int64)
-        inside = np.einsum("ij,ij->i", rows, index.centroids[home]) >= index.core_cosine()
-        return pa.array(np.where(inside, home, -1))
-
-    vectors = stored(distinct.select("node", "copies", "packed", core("packed").alias("core")))
-    sizes = vectors.where("core >= 0").groupBy("core").agg(
-        F.count("*").alias("size"), F.sum("copies").alias("all_copies"), F.min("node").alias("root")
-    )
-    large = stored(sizes.where(F.col("size") >= CORE_ROWS))
-    cores = sorted(row["core"] for row in large.select("core").collect())  # at most one for each centroid
-    entries = stored(enter_lists(vectors, index, cores))
-    searched = meeting_blocks(entries, index, cores).groupBy("list", "one", "two").applyInArrow(
+    coded = stored(code_vectors(distinct, index))
+    vectors = distinct.select("node", "copies", "packed").join(coded, "node")
+    sizes = coded.where("core >= 0").groupBy("core").count().where(F.col("count") >= CORE_ROWS)
+    cores = sorted(row["core"] for row in sizes.collect())  # at most one for each centroid
+    searched = meeting_blocks(coded, index, cores).join(vectors.drop("core"), "node").groupBy("list", "one", "two").applyInArrow(
         search(index), "node long, links long, root long"
     )
-    counted = vectors.join(large, "core").select("node", (F.col("all_copies") - F.col("copies")).alias("links"), "root")
+    members = vectors.where(F.col("core").isin(cores)).select("node", "copies", "core")
+    whole = stored(members.groupBy("core").agg(F.sum("copies").alias("all_copies"), F.min("node").alias("root")))
+    # One row for each centroid at most, so it is small however large the cores are.
+    counted = members.join(F.broadcast(whole), "core").select("node", (F.col("all_copies") - F.col("copies")).alias("links"), "root")
     return stored(searched.unionByName(counted))
