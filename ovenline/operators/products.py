@@ -29,29 +29,32 @@ def product_change_log(changes: DataFrame) -> DataFrame:
 
 
 def distinct_events(changes: DataFrame) -> DataFrame:
-    """Change events without tombstones or repeated deliveries (the first copy is kept).
+    """Change events without tombstones or repeated deliveries, with their time in milliseconds.
 
-    Events without a change time cannot be placed on the version time line
-    and start or end no version.
+    Copies of an event differ in arrival only; the earliest stands for all. An event
+    that does not say when the change happened gets its arrival time.
     """
-    events = changes.where(F.col("op").isin(*UPSERT_OPS, "d") & F.col("ts_ms").isNotNull())
-    return events.groupBy("key_id", "op", "ts_ms", "before", "after").agg(F.min("msg_offset").alias("msg_offset"))
+    events = changes.where(F.col("op").isin(*UPSERT_OPS, "d"))
+    first = F.min(F.struct("msg_time", "msg_offset")).alias("first")
+    return events.groupBy("key_id", "op", "ts_ms", "before", "after").agg(first).select(
+        "key_id", "op", "after", F.coalesce("ts_ms", F.unix_millis("first.msg_time")).alias("time_ms"), "first.msg_offset"
+    )
 
 
 def product_versions(changes: DataFrame) -> DataFrame:
-    """Validity ranges of product versions in change-time order (ts_ms, then offset).
+    """Validity ranges of product versions in the order of their event times, then offsets.
 
     Each insert, snapshot read or update starts a version; the next event of
     the same product ends it (``valid_to`` exclusive, null while open).
     """
     ev = distinct_events(changes)
-    w = Window.partitionBy("key_id").orderBy("ts_ms", "msg_offset")
-    ev = ev.withColumn("_next_ts", F.lead("ts_ms").over(w)).withColumn("_next_op", F.lead("op").over(w))
+    w = Window.partitionBy("key_id").orderBy("time_ms", "msg_offset")
+    ev = ev.withColumn("_next_ms", F.lead("time_ms").over(w)).withColumn("_next_op", F.lead("op").over(w))
     v = ev.where(F.col("op").isin(*UPSERT_OPS))
     return v.select(
         F.col("key_id").alias("product_id"),
-        F.timestamp_millis("ts_ms").alias("valid_from"),
-        F.timestamp_millis("_next_ts").alias("valid_to"),
+        F.timestamp_millis("time_ms").alias("valid_from"),
+        F.timestamp_millis("_next_ms").alias("valid_to"),
         F.col("after.name").alias("name"),
         F.col("after.description").alias("description"),
         F.col("after.category").alias("category"),

@@ -4,9 +4,10 @@ WITH v AS (
   FROM (
     SELECT key_id AS product_id, ts_ms, op, after,
            lead(ts_ms) OVER (PARTITION BY key_id ORDER BY ts_ms, msg_offset) AS next_ts
-    FROM (SELECT key_id, op, ts_ms, before, after, min(msg_offset) AS msg_offset
-          FROM product_changes WHERE op IN ('r', 'c', 'u', 'd') AND ts_ms IS NOT NULL
-          GROUP BY key_id, op, ts_ms, before, after)
+    FROM (SELECT key_id, op, after, coalesce(ts_ms, epoch_ms(first.t)) AS ts_ms, first.o AS msg_offset
+        FROM (SELECT key_id, op, ts_ms, before, after, min({'t': msg_time, 'o': msg_offset}) AS first
+              FROM product_changes WHERE op IN ('r', 'c', 'u', 'd')
+              GROUP BY key_id, op, ts_ms, before, after))
   ) WHERE op IN ('r', 'c', 'u')
 ), l AS (
   SELECT *, CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?') THEN date_trunc('millisecond', try_cast(replace(created_at, 'T', ' ') AS TIMESTAMP)) END AS created FROM legacy_order_feed

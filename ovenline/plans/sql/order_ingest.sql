@@ -23,8 +23,8 @@ WITH parsed AS (
 SELECT id, user_id, ts,
        round(try_cast(price_text AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS price,
        CASE WHEN json_type(items) = 'ARRAY' THEN json_array_length(items) ELSE 0 END::INTEGER AS products_ordered,
-       coalesce((SELECT sum(try_cast(json_extract_string(x, '$.quantity') AS INTEGER))
-                 FROM unnest(CASE WHEN json_type(items) = 'ARRAY' THEN json_extract(items, '$[*]') END) AS t(x)), 0)::INTEGER
+       try_cast(coalesce((SELECT sum(try_cast(json_extract_string(x, '$.quantity') AS INTEGER))
+                 FROM unnest(CASE WHEN json_type(items) = 'ARRAY' THEN json_extract(items, '$[*]') END) AS t(x)), 0) AS INTEGER)
          AS total_quantity,
        try_cast(lat_text AS DOUBLE) AS delivery_lat,
        try_cast(lon_text AS DOUBLE) AS delivery_lon,

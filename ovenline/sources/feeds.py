@@ -102,13 +102,16 @@ def decode_orders(feed: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS) -> Da
 
 
 def order_facts(decoded: DataFrame) -> DataFrame:
-    """Derived order columns: line count, total quantity and UTC date."""
+    """Derived order columns: line count, total quantity and UTC date.
+
+    A total beyond the range of its column is null.
+    """
     return decoded.withColumns({
         "products_ordered": F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items")),
         "total_quantity": F.aggregate(
-            F.coalesce(F.col("items"), F.array().cast(ITEM_TYPE)), F.lit(0),
+            F.coalesce(F.col("items"), F.array().cast(ITEM_TYPE)), F.lit(0).cast("bigint"),
             lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)),
-        ),
+        ).try_cast("int"),
         "dt": F.to_date("ts"),
     })
 
