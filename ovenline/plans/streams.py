@@ -60,13 +60,14 @@ def popular_items_stream_approx(spark: SparkSession, data_dir: str, root: str |
 
 
 def orders_enriched_upsert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Status history maintained by the stream-stream join of orders and status updates."""
-    root = root or work_dir(spark, "status-history")
-    q = status_flow.start_status_history(
-        feed_stream(spark, data_dir, "order_feed"), feed_stream(spark, data_dir, "status_feed"), root, trigger=DRAIN
-    )
-    q.awaitTermination()
-    return status_flow.read_status_history(spark, root)
+    """Status history kept by the incremental join of orders and status updates."""
+    return status_flow.read_status_history(spark, run_status_flow(spark, data_dir, root or work_dir(spark, "status-history")))
+
+
+def run_status_flow(spark: SparkSession, data_dir: str, root: str) -> str:
+    feeds = [feed_stream(spark, data_dir, name) for name in ("order_feed", "status_feed")]
+    status_flow.start_status_flow(*feeds, root, trigger=DRAIN).awaitTermination()
+    return root
 
 
 def order_flow_restartable(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -76,9 +77,7 @@ def order_flow_restartable(spark: SparkSession, data_dir: str, root: str | None
     """
     root = root or work_dir(spark, "order-flow")
     run_order_flow(spark, data_dir, root)
-    status_flow.start_status_history(
-        feed_stream(spark, data_dir, "order_feed"), feed_stream(spark, data_dir, "status_feed"), root, trigger=DRAIN
-    ).awaitTermination()
+    run_status_flow(spark, data_dir, root)
     outputs = {
         "orders": order_flow.read_orders(spark, root),
         "complete_orders": order_flow.read_complete_orders(spark, root),

@@ -1,65 +1,139 @@
-"""Status history from two streams: orders joined with status updates within two hours.
+"""Status history and current state of every order, kept by an incremental join of two topics.
 
-The stream-stream join keeps both sides in state until the watermark
-(join window plus grace) passes; joined rows are appended per micro-batch.
-Re-sent copies are merged and the current flag is resolved when the history
-is read.
+One stream reads orders and status updates. Winning orders and known
+status versions are stored by order, in buckets of their ids, so each micro-batch
+meets everything that arrived before it, however long ago: nothing is too
+late. A batch rewrites the buckets it touches, appends the status versions
+that are new or belong to an order that changed, and brings the view of current orders up to
+date. All four tables change in one step that also names the batch, so a stop
+midway changes nothing and a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ovenline.functions.time import to_timedelta
-from ovenline.operators.statuses import HISTORY_COLUMNS
-from ovenline.sources.feeds import decode_orders, decode_statuses
-from ovenline.streaming.store import prefer_rocksdb_state, read_batches, write_batch
-
-RAW_SCHEMA = (
-    "id string, status string, ts timestamp, msg_offset bigint, user_id bigint, "
-    "items array<struct<product_id:string,quantity:int,price:decimal(18,2)>>, price decimal(18,2), "
-    "dt date, batch bigint"
-)
-
-
-def start_status_history(order_feed: DataFrame, status_feed: DataFrame, root: str, within=dt.timedelta(hours=2),
-                         grace=dt.timedelta(hours=4), trigger: dict | None = None) -> StreamingQuery:
-    prefer_rocksdb_state(order_feed.sparkSession)
-    w = to_timedelta(within)
-    delay = f"{int((w + to_timedelta(grace)).total_seconds())} seconds"
-    orders = decode_orders(order_feed).where(F.col("reason").isNull()).select(
-        F.col("id").alias("_oid"), "user_id", "items", "price", F.col("ts").alias("_order_ts")
-    ).withWatermark("_order_ts", delay)
-    statuses = decode_statuses(status_feed).where(F.col("reason").isNull()).select(
-        "id", "status", "ts", "msg_offset"
-    ).withWatermark("ts", delay)
-    cond = (
-        (F.col("id") == F.col("_oid"))
-        & (F.col("ts") >= F.col("_order_ts") - F.expr(f"INTERVAL {int(w.total_seconds())} SECONDS"))
-        & (F.col("ts") <= F.col("_order_ts") + F.expr(f"INTERVAL {int(w.total_seconds())} SECONDS"))
-    )
-    joined = statuses.join(orders, cond, "inner").select(
-        "id", "status", "ts", "msg_offset", "user_id", "items", "price", F.to_date("ts").alias("dt")
-    )
+from ovenline.operators.statuses import HISTORY_COLUMNS, JOIN_WINDOW, join_order_statuses
+from ovenline.operators.tables import latest_by_key
+from ovenline.sources.feeds import ITEM_TYPE, decode_orders, status_versions
+from ovenline.sources.table_store import TableStore
+
+BUCKETS = 16
+
+SCHEMAS = {
+    "known_orders": f"id string, user_id bigint, ts timestamp, price decimal(18,2), items {ITEM_TYPE}, "
+    "msg_time timestamp, msg_offset bigint, bucket int",
+    "known_statuses": "id string, status string, ts timestamp, seq bigint, bucket int",
+    "status_history": f"id string, user_id bigint, status string, items {ITEM_TYPE}, price decimal(18,2), "
+    "ts timestamp, seq bigint, revision bigint, dt date",
+    "current_orders": "id string, user_id bigint, status string, price decimal(18,2), ts timestamp, seq bigint, bucket int",
+}
+PARTITIONS = {"known_orders": "bucket", "known_statuses": "bucket", "status_history": "dt", "current_orders": "bucket"}
+
+
+def status_store(spark: SparkSession, root: str) -> TableStore:
+    return TableStore(spark, f"{root}/status_tables", SCHEMAS, PARTITIONS)
+
+
+def bucket_of(order_id: Column) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def merge_orders(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earliest arrival of every order; ``fresh`` where that is a new one."""
+    both = known.withColumn("fresh", F.lit(False)).unionByName(arrived.withColumn("fresh", F.lit(True)))
+    rest = [name for name in both.columns if name not in ("id", "bucket")]
+    first = F.min_by(F.struct(*rest), F.struct("msg_time", "msg_offset", "fresh")).alias("first")
+    return both.groupBy("id", "bucket").agg(first).select("id", "bucket", "first.*")
+
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/status_history_raw", batch_id, ("dt",))
+def merge_statuses(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every status version with its lowest offset; ``fresh`` where the batch brought that."""
+    both = known.withColumn("fresh", F.lit(False)).unionByName(arrived.withColumn("fresh", F.lit(True)))
+    first = F.min(F.struct("seq", "fresh")).alias("first")
+    return both.groupBy("id", "bucket", "status", "ts").agg(first).select("id", "bucket", "status", "ts", "first.*")
 
-    q = joined.writeStream.outputMode("append").foreachBatch(write)
-    q = q.option("checkpointLocation", f"{root}/_checkpoints/status_history")
+
+class StatusBatchWriter:
+    """The ``foreachBatch`` function of the status stream."""
+
+    def __init__(self, store: TableStore, within: dt.timedelta):
+        self.store, self.within = store, within
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        now = store.version()
+        if now.batches.get("statuses", -1) >= batch_id:
+            return
+        orders = decode_orders(batch.where("topic = 'orders'")).where("reason IS NULL").select(
+            "id", "user_id", "ts", "price", "items", "msg_time", "msg_offset", bucket_of(F.col("id"))
+        ).persist()
+        statuses = status_versions(batch.where("topic = 'statuses'")).withColumn("bucket", bucket_of(F.col("id"))).persist()
+        try:
+            touched = [row["bucket"] for row in orders.select("bucket").union(statuses.select("bucket")).distinct().collect()]
+            if touched:
+                store.commit(*self.changes(orders, statuses, touched, now, batch_id), stream="statuses", batch=batch_id)
+        finally:
+            orders.unpersist()
+            statuses.unpersist()
+
+    def changes(self, orders: DataFrame, statuses: DataFrame, touched: list[int], now, batch_id: int) -> list:
+        store = self.store
+        known_orders = merge_orders(store.read("known_orders", touched, now), orders).persist()
+        known_statuses = merge_statuses(store.read("known_statuses", touched, now), statuses).persist()
+        joined = join_order_statuses(
+            known_orders.drop("bucket"), known_statuses.drop("bucket", "fresh"), self.within
+        )
+        new_orders = known_orders.where("fresh").select("id", F.lit(True).alias("new_order"))
+        new_statuses = known_statuses.where("fresh").select("id", "status", "ts", F.lit(True).alias("new_status"))
+        marked = joined.join(new_orders, "id", "left").join(new_statuses, ["id", "status", "ts"], "left").persist()
+        try:
+            news = marked.where("new_order OR new_status").withColumn("revision", F.lit(batch_id).cast("long"))
+            current = latest_by_key(marked.select("id", "user_id", "status", "price", "ts", "seq"), ["id"], ["ts", "seq"])
+            return [
+                store.append("status_history", news),
+                store.replace("current_orders", self.spread(current.withColumn("bucket", bucket_of(F.col("id")))), touched, now),
+                store.replace("known_orders", self.spread(known_orders), touched, now),
+                store.replace("known_statuses", self.spread(known_statuses), touched, now),
+            ]
+        finally:
+            for frame in (known_orders, known_statuses, marked):
+                frame.unpersist()
+
+    @staticmethod
+    def spread(rows: DataFrame) -> DataFrame:
+        """Rows dealt by bucket, so that each bucket is written as one file."""
+        return rows.repartition("bucket")
+
+
+def start_status_flow(order_feed: DataFrame, status_feed: DataFrame, root: str, within: dt.timedelta = JOIN_WINDOW,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the checkpointed stream that keeps the status tables below ``root``."""
+    topics = order_feed.withColumn("topic", F.lit("orders")).unionByName(
+        status_feed.withColumn("topic", F.lit("statuses")), allowMissingColumns=True
+    )
+    writer = StatusBatchWriter(status_store(order_feed.sparkSession, root), within)
+    q = topics.writeStream.foreachBatch(writer).option("checkpointLocation", f"{root}/_checkpoints/statuses")
     return q.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
+def read_current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with its current status, as stored."""
+    return status_store(spark, root).read("current_orders").drop("bucket")
+
+
 def read_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """The history table: one row per (id, status, ts) version, seq its lowest offset, current flag set."""
-    raw = read_batches(spark, f"{root}/status_history_raw", RAW_SCHEMA)
-    v = raw.groupBy("id", "status", "ts").agg(
-        F.min("msg_offset").alias("seq"), F.first("user_id").alias("user_id"), F.first("items").alias("items"),
-        F.first("price").alias("price"),
-    ).withColumn("dt", F.to_date("ts"))
-    w = Window.partitionBy("id").orderBy(F.col("ts").desc(), F.col("seq").desc())
-    return v.withColumn("is_current", F.row_number().over(w) == 1).select(*HISTORY_COLUMNS)
+    """The history table: one row per (id, status, ts), with the flag of the current one.
+
+    An order that turned out to have an earlier copy has its versions appended anew; the newest counts.
+    """
+    store = status_store(spark, root)
+    now = store.version()
+    rows = latest_by_key(store.read("status_history", version=now), ["id", "status", "ts"], ["revision"])
+    current = store.read("current_orders", version=now).select("id", "ts", "seq", F.lit(True).alias("is_current"))
+    flagged = rows.join(current, ["id", "ts", "seq"], "left")
+    return flagged.withColumn("is_current", F.coalesce("is_current", F.lit(False))).select(*HISTORY_COLUMNS)
