@@ -76,7 +76,7 @@ class StatusBatchWriter:
         try:
             touched = [row["bucket"] for row in orders.select("bucket").union(statuses.select("bucket")).distinct().collect()]
             if touched:
-                store.commit(*self.changes(orders, statuses, touched, now, batch_id), stream="statuses", batch=batch_id)
+                store.commit(*self.changes(orders, statuses, touched, now, batch_id), batches={"statuses": batch_id})
         finally:
             orders.unpersist()
             statuses.unpersist()

@@ -11,12 +11,17 @@ import duckdb
 import pytest
 
 from frames import assert_same_rows
-from ovenline.plans import jobs, sql_statements, streams
+from ovenline.plans import jobs, serving, sql_statements, streams
 from ovenline.sources.tables import RAW_TABLES
 
 NAMES = sorted(sql_statements.statements())
 
 
+def job_of(name: str):
+    """The job that a statement describes, from whichever module holds it."""
+    return next(getattr(module, name) for module in (jobs, serving, streams) if hasattr(module, name))
+
+
 def duck_result(data_dir: str, name: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -30,12 +35,11 @@ def duck_result(data_dir: str, name: str):
 def test_job_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = duck_result(data_dir, name)
-    job = getattr(jobs, name, None) or getattr(streams, name)
-    actual = job(spark, data_dir).select(*expected.columns).toPandas()
+    actual = job_of(name)(spark, data_dir).select(*expected.columns).toPandas()
     assert_same_rows(actual, expected)
 
 
 def test_every_statement_names_a_job():
     assert NAMES
     for name in NAMES:
-        assert callable(getattr(jobs, name, None) or getattr(streams, name))
+        assert callable(job_of(name))
