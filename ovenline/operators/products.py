@@ -28,6 +28,45 @@ def product_change_log(changes: DataFrame) -> DataFrame:
     )
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Raw change messages with their ``payload``; ``broken`` where a value is no JSON object that has one.
+
+    Envelopes differ in shape from record to record, so they are kept as variants. The value is parsed
+    once, behind a generator that filters on the result cannot pass.
+    """
+    parsed = messages.select("msg_offset", "key", "value", F.explode(F.array(F.expr("try_parse_json(value)"))).alias("v"))
+    return parsed.withColumn("payload", F.expr("try_variant_get(v, '$.payload', 'variant')")).withColumn(
+        "broken", F.col("value").isNotNull() & F.col("payload").isNull()
+    )
+
+
+def decode_product_messages(messages: DataFrame) -> DataFrame:
+    """The change log from raw messages (``msg_offset``, ``key``, ``value``), one row for each readable one.
+
+    A nested payload holds both row images, the operation and its time; a flat one is the
+    row itself, without operation and time. A null value or payload is a delete.
+    """
+    read = lambda path, kind: F.expr(f"try_variant_get(payload, '{path}', '{kind}')")
+    member = lambda name: read(f"$.{name}", "variant").isNotNull()
+    whole = parse_messages(messages).where("NOT broken").withColumn("nested", member("op") | member("after") | member("before"))
+    row = F.when(F.col("nested"), read("$.after", "variant")).otherwise(F.col("payload"))
+    whole = whole.withColumn("row", row)
+    field = lambda name, kind: F.expr(f"try_variant_get(row, '$.{name}', '{kind}')").alias(name)
+    return whole.select(
+        "msg_offset", F.expr("try_variant_get(try_parse_json(key), '$.payload.id', 'bigint')").alias("key_id"),
+        F.when(F.col("nested"), read("$.op", "string")).alias("op"),
+        (F.col("row").isNull() | F.expr("is_variant_null(row)")).alias("is_delete"),
+        F.when(F.col("nested"), F.timestamp_millis(read("$.ts_ms", "bigint"))).alias("change_time"),
+        field("id", "bigint"), field("name", "string"), field("description", "string"), field("category", "string"),
+        field("price", "double"), field("image", "string"),
+    )
+
+
+def broken_product_messages(messages: DataFrame) -> DataFrame:
+    """Messages that cannot be read, with their text."""
+    return parse_messages(messages).where("broken").select("msg_offset", "key", "value")
+
+
 def distinct_events(changes: DataFrame) -> DataFrame:
     """Change events without tombstones or repeated deliveries, with their time in milliseconds.
 

@@ -276,6 +276,39 @@ def delivery_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_ops.delivery_duration_stats(inputs.orders(spark, data_dir), inputs.status_history(spark, data_dir))
 
 
+def delivery_time_prediction(spark: SparkSession, data_dir: str, split="2026-05-05T00:00:00Z", root: str | None = None) -> DataFrame:
+    """How long each order placed from ``split`` on will take to arrive, learned from earlier ones.
+
+    The trained model is kept in ``model`` below ``root`` and loaded from there to
+    score; ``error`` beside it holds its mean error on the predicted orders.
+    """
+    from pyspark.ml import PipelineModel
+
+    from ovenline.functions.time import ts_lit
+    from ovenline.operators import promise
+
+    root = root or work_dir(spark, "promise")
+    orders = inputs.orders(spark, data_dir)
+    history = status_ops.orders_enriched_upsert(orders, read_table(spark, data_dir, "status_feed"))
+    known = stored(promise.with_duration(orders.drop("items"), history))
+    earlier = known.where((F.col("ts") < ts_lit(split)) & F.col("actual_seconds").isNotNull())
+    usual = earlier.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
+    later = known.where(F.col("ts") >= ts_lit(split))
+    if usual is None:  # nothing to learn from
+        return later.select("id", "ts", F.lit(0.0).alias("predicted_seconds"), "actual_seconds")
+    promise.train_promise(earlier).write().overwrite().save(f"{root}/model")
+    predicted = promise.promise(PipelineModel.load(f"{root}/model"), later)
+    promise.promise_error(predicted, usual).write.mode("overwrite").parquet(f"{root}/error")
+    return predicted.select("id", "ts", "predicted_seconds", "actual_seconds")
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day of arrival: records that were accepted, rejected or repeats of others."""
+    from ovenline.operators import reconciliation
+
+    return reconciliation.feed_reconciliation(*(read_table(spark, data_dir, f"{name}_feed") for name in ("order", "status", "position")))
+
+
 def order_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders reaching each lifecycle status per shop-local hour of placement, with stage-to-stage shares."""
     return status_ops.order_funnel_conversion(inputs.orders(spark, data_dir), inputs.status_history(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ovenline.operators.products import product_price_history
+from ovenline.operators.products import broken_product_messages, decode_product_messages, product_price_history
 from ovenline.sources.feeds import order_ingest
 
 IMAGE = "struct<id:bigint,name:string,category:string,description:string,price:double,image:string>"
@@ -42,3 +42,27 @@ def test_a_total_quantity_beyond_its_column_is_null(spark):
     feed = spark.createDataFrame(rows, "msg_offset long, msg_key string, msg_time timestamp, payload string")
     order = order_ingest(feed).first()
     assert order["products_ordered"] == 2 and order["total_quantity"] is None
+
+
+def test_messages_of_every_shape(spark):
+    """Made-up messages: nested, flat, a delete of each kind, unknown fields, and unreadable text."""
+    row = '{"image": null, "price": 2.5, "name": "Pie", "id": 1, "size": [1, {"a": 2}], "category": "pies"}'
+    values = {
+        1: '{"schema": 1, "payload": {"ts_ms": 1000, "op": "u", "after": %s, "before": null, "x": 1}}' % row,
+        2: '{"payload": %s}' % row,
+        3: '{"payload": {"before": %s, "after": null, "op": "d", "ts_ms": 2000}}' % row,
+        4: '{"payload": null}',
+        5: None,
+        6: '{"payload": %s' % row,
+        7: "{}",
+        8: "",
+    }
+    frame = spark.createDataFrame([(n, '{"payload": {"id": 1}}', v) for n, v in values.items()], "msg_offset long, key string, value string")
+    found = {r["msg_offset"]: r for r in decode_product_messages(frame).collect()}
+    assert {n: (r["op"], r["is_delete"], r["name"], r["price"]) for n, r in found.items()} == {
+        1: ("u", False, "Pie", 2.5), 2: (None, False, "Pie", 2.5), 3: ("d", True, None, None),
+        4: (None, True, None, None), 5: (None, True, None, None),
+    }
+    assert all(r["key_id"] == 1 for r in found.values())
+    assert found[1]["change_time"].timestamp() == 1 and found[2]["change_time"] is None
+    assert {r["msg_offset"]: r["value"] for r in broken_product_messages(frame).collect()} == {n: values[n] for n in (6, 7, 8)}
