@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenline.operators.products import product_versions
+from ovenline.plans.inputs import DEFAULT_AS_OF
 from ovenline.session import work_dir
 from ovenline.sources.tables import read_table
-from ovenline.streaming import metrics, order_flow, position_flow, status_flow
+from ovenline.streaming import metrics, order_flow, position_flow, publishing, status_flow, top_sellers
 from ovenline.streaming.sources import feed_stream
 
 DRAIN = {"availableNow": True}
@@ -70,6 +71,24 @@ def run_status_flow(spark: SparkSession, data_dir: str, root: str) -> str:
     return root
 
 
+def top_sellers_stream(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, period="PT1H", k: int = 5,
+                       root: str | None = None) -> DataFrame:
+    """The best-selling products of a trailing period, from the sketches that the order stream keeps per minute."""
+    root = run_order_flow(spark, data_dir, root or work_dir(spark, "top-sellers"), windows=False)
+    return top_sellers.top_sellers(spark, order_flow.OrderFlowPaths(root).sold, as_of, period, k)
+
+
+def published_order_lines(spark: SparkSession, data_dir: str, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Enriched order lines published as a stream of keyed JSON records, as a consumer of that stream stores them."""
+    root = root or work_dir(spark, "published-lines")
+    feed = source if source is not None else feed_stream(spark, data_dir, "order_feed")
+    versions = product_versions(read_table(spark, data_dir, "product_changes"))
+    publishing.start_line_publishing(feed, versions, f"{root}/topic", f"{root}/_checkpoints/publish", DRAIN).awaitTermination()
+    received = publishing.keyed_stream(spark, f"{root}/topic").writeStream.format("parquet").option("path", f"{root}/received")
+    received.option("checkpointLocation", f"{root}/_checkpoints/receive").trigger(**DRAIN).start().awaitTermination()
+    return spark.read.schema("key string, value string").parquet(f"{root}/received")
+
+
 def order_flow_restartable(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole order flow: ingest, line enrichment, complete orders, windows and the status join.
 
@@ -136,7 +155,6 @@ def apply_retention_stream(spark: SparkSession, data_dir: str, as_of=None, keep=
     ``(as_of - keep, as_of]``, each rewritten with exactly the rows inside.
     """
     from ovenline.operators.dashboard import apply_retention
-    from ovenline.plans.inputs import DEFAULT_AS_OF
     from ovenline.sources.feeds import ORDER_COLUMNS
     from ovenline.sources.files import rewrite_retained
 

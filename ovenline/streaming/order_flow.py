@@ -6,7 +6,8 @@ One checkpointed query reads the orders topic. Each micro-batch
 2. keeps each order's earliest arrival that is not already stored (an
    anti-join on the stored order ids; re-sends are dropped),
 3. appends the new orders to the orders table partitioned by ``dt``,
-4. enriches their lines with the product versions, re-nests complete orders,
+4. enriches their lines with the product versions, re-nests complete orders
+   and adds a sketch of the products sold in each minute,
 5. advances the stream time and writes window deltas and late drops.
 
 Each output goes to the batch's own partition, so a replayed batch replaces
@@ -27,6 +28,7 @@ from ovenline.operators.tables import earliest_by_key
 from ovenline.operators.windows import stream_time, window_drops
 from ovenline.sources.feeds import ORDER_COLUMNS, decode_orders, order_facts
 from ovenline.streaming.store import read_batches, write_batch, prefer_rocksdb_state
+from ovenline.streaming.top_sellers import minute_sketches
 
 ORDERS_SCHEMA = (
     "id string, user_id bigint, ts timestamp, price decimal(18,2), "
@@ -34,6 +36,11 @@ ORDERS_SCHEMA = (
     "total_quantity int, delivery_lat double, delivery_lon double, msg_offset bigint, msg_time timestamp, "
     "dt date, batch bigint"
 )
+LINES_SCHEMA = (
+    "order_id string, line_no int, ts timestamp, product_id bigint, product_name string, "
+    "product_category string, product_image string, product_price double, quantity int, "
+    "line_price decimal(18,2), dt date, batch bigint"
+)
 DELTA_SCHEMA = "window bigint, orders bigint, revenue decimal(28,2), batch bigint"
 MAX_SCHEMA = "max_ts timestamp, batch bigint"
 
@@ -54,6 +61,10 @@ class OrderFlowPaths:
     def lines(self) -> str:
         return f"{self.root}/order_lines"
 
+    @property
+    def sold(self) -> str:
+        return f"{self.root}/sold_per_minute"
+
     @property
     def complete(self) -> str:
         return f"{self.root}/complete_orders"
@@ -108,6 +119,8 @@ class OrderBatchWriter:
             versions = product_versions(self.load_changes())
             write_batch(order_items_enrich(orders, versions), p.lines, batch_id, ("dt",))
             write_batch(complete_orders(orders, versions), p.complete, batch_id)
+            lines = read_batches(spark, p.lines, LINES_SCHEMA).where(F.col("batch") == batch_id)
+            write_batch(minute_sketches(lines), p.sold, batch_id)
         if self.windows:
             self._windows(orders, batch_id)
 
@@ -162,12 +175,7 @@ def read_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The enriched order-lines table appended by the stream."""
     from ovenline.operators.orders import LINE_COLUMNS
 
-    schema = (
-        "order_id string, line_no int, ts timestamp, product_id bigint, product_name string, "
-        "product_category string, product_image string, product_price double, quantity int, "
-        "line_price decimal(18,2), dt date, batch bigint"
-    )
-    return read_batches(spark, OrderFlowPaths(root).lines, schema).select(*LINE_COLUMNS)
+    return read_batches(spark, OrderFlowPaths(root).lines, LINES_SCHEMA).select(*LINE_COLUMNS)
 
 
 def read_order_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
+from ovenline.functions.time import in_period
 from ovenline.plans import jobs, streams
 from ovenline.sources.tables import read_table
 from ovenline.streaming import metrics
@@ -113,3 +114,24 @@ def test_position_stream_equals_batch(spark, sf001, scratch):
     assert_same_rows(got, jobs.delivery_status_upsert(spark, sf001).toPandas())
     rejected = streams.position_quarantine_stream(spark, sf001, root).toPandas()
     assert_same_rows(rejected, jobs.position_quarantine(spark, sf001).toPandas())
+
+
+@pytest.mark.parametrize("period", ["PT1M", "PT3H", "P2D"])
+def test_top_sellers_equal_the_exact_ranking(spark, sf001, scratch, period):
+    """Exact here: the menu is smaller than what a sketch tracks."""
+    root = f"{scratch}/top-sellers"  # the first run fills it, later ones find it done
+    got = streams.top_sellers_stream(spark, sf001, "2026-05-05T14:30:00Z", period, 5, root).toPandas()
+    lines = jobs.order_items_enrich(spark, sf001).where(in_period(F.col("ts"), "2026-05-05T14:30:00Z", period))
+    exact = lines.groupBy(F.col("product_name").alias("product")).agg(F.count("*").alias("lines"))
+    want = exact.orderBy(F.desc("lines"), "product").limit(5).toPandas()
+    assert got[["product", "lines"]].values.tolist() == want.values.tolist()
+
+
+def test_published_lines_arrive_once_after_a_restart(spark, sf001, scratch):
+    feed, topic, root = read_table(spark, sf001, "order_feed"), _root(scratch, "feed"), _root(scratch, "published")
+    for part in range(2):
+        feed.where(F.col("msg_offset") % 2 == part).write.parquet(f"{topic}/part={part}")
+        source = topic_folder_stream(spark, topic, "order_feed")
+        got = streams.published_order_lines(spark, sf001, root, source)
+    got = streams.published_order_lines(spark, sf001, root, topic_folder_stream(spark, topic, "order_feed"))
+    assert_same_rows(got.toPandas(), jobs.enriched_items_json(spark, sf001).toPandas(), ["key", "value"])
