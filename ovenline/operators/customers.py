@@ -15,11 +15,11 @@ def master_ids(users: DataFrame) -> DataFrame:
 
     Users without an email stand for themselves.
     """
-    keyed = users.select("id", email_key().alias("email_key"))
-    masters = keyed.groupBy("email_key").agg(F.min("id").alias("master_id"))
-    return keyed.join(masters, "email_key", "left").select(
-        "id", F.when(F.col("email_key").isNull(), F.col("id")).otherwise(F.col("master_id")).alias("master_id"), "email_key"
-    )
+    # No email key begins with a line break, so those without one get a key each and spread over all tasks.
+    key = F.coalesce("email_key", F.concat(F.lit("\n"), "id")).alias("key")
+    keyed = users.select("id", email_key().alias("email_key")).select("id", "email_key", key)
+    masters = keyed.groupBy("key").agg(F.min("id").alias("master_id"))
+    return keyed.join(masters, "key").select("id", "master_id", "email_key")
 
 
 def with_master_ids(orders: DataFrame, masters: DataFrame) -> DataFrame:

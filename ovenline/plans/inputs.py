@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenline.operators.orders import order_items_enrich
-from ovenline.operators.positions import delivery_status_upsert
+from ovenline.operators.positions import delivery_history
 from ovenline.operators.products import product_versions
 from ovenline.operators.statuses import orders_enriched_upsert
 from ovenline.sources.feeds import order_heads as decode_heads
@@ -28,16 +28,18 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_versions(read_table(spark, data_dir, "product_changes"))
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_items_enrich(orders(spark, data_dir), versions(spark, data_dir))
+def lines(spark: SparkSession, data_dir: str, of: DataFrame | None = None) -> DataFrame:
+    """Enriched lines of the orders ``of``, by default of all in the topic."""
+    return order_items_enrich(orders(spark, data_dir) if of is None else of, versions(spark, data_dir))
 
 
-def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_enriched_upsert(orders(spark, data_dir), read_table(spark, data_dir, "status_feed"))
+def status_history(spark: SparkSession, data_dir: str, of: DataFrame | None = None) -> DataFrame:
+    """Status history of the orders ``of``, by default of all in the topic."""
+    return orders_enriched_upsert(orders(spark, data_dir) if of is None else of, read_table(spark, data_dir, "status_feed"))
 
 
-def delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_status_upsert(read_table(spark, data_dir, "position_feed"))
+def courier_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_history(read_table(spark, data_dir, "position_feed"))
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from ovenline.operators import basket, customers, dashboard, delivery, order_pag
 from ovenline.operators import positions as pos_ops
 from ovenline.operators import products as product_ops
 from ovenline.operators import statuses as status_ops
+from ovenline.operators.tables import flatten_record
 from ovenline.plans import inputs
 from ovenline.plans.inputs import DEFAULT_AS_OF
 from ovenline.session import stored, work_dir
@@ -273,7 +274,8 @@ def status_occupancy_per_minute(spark: SparkSession, data_dir: str, start="2026-
 
 
 def delivery_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_ops.delivery_duration_stats(inputs.orders(spark, data_dir), inputs.status_history(spark, data_dir))
+    orders = stored(inputs.orders(spark, data_dir))
+    return status_ops.delivery_duration_stats(orders, inputs.status_history(spark, data_dir, orders))
 
 
 def delivery_time_prediction(spark: SparkSession, data_dir: str, split="2026-05-05T00:00:00Z", root: str | None = None) -> DataFrame:
@@ -288,9 +290,8 @@ def delivery_time_prediction(spark: SparkSession, data_dir: str, split="2026-05-
     from ovenline.operators import promise
 
     root = root or work_dir(spark, "promise")
-    orders = inputs.orders(spark, data_dir)
-    history = status_ops.orders_enriched_upsert(orders, read_table(spark, data_dir, "status_feed"))
-    known = stored(promise.with_duration(orders.drop("items"), history))
+    orders = stored(inputs.orders(spark, data_dir))
+    known = stored(promise.with_duration(orders.drop("items"), inputs.status_history(spark, data_dir, orders)))
     earlier = known.where((F.col("ts") < ts_lit(split)) & F.col("actual_seconds").isNotNull())
     usual = earlier.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
     later = known.where(F.col("ts") >= ts_lit(split))
@@ -311,17 +312,24 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders reaching each lifecycle status per shop-local hour of placement, with stage-to-stage shares."""
-    return status_ops.order_funnel_conversion(inputs.orders(spark, data_dir), inputs.status_history(spark, data_dir))
+    orders = stored(inputs.orders(spark, data_dir))
+    return status_ops.order_funnel_conversion(orders, inputs.status_history(spark, data_dir, orders))
 
 
 def order_products(spark: SparkSession, data_dir: str, ids=None, k: int = 20) -> DataFrame:
     return order_page.order_products(inputs.lines(spark, data_dir), ids, k)
 
 
+def order_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete orders as one flat row per line, nested fields named by their path; for tools that know no nesting."""
+    return flatten_record(complete_orders(spark, data_dir), unnest=("items",))
+
+
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = stored(inputs.orders(spark, data_dir))
     return order_page.order_details(
-        inputs.orders(spark, data_dir), inputs.lines(spark, data_dir),
-        inputs.status_history(spark, data_dir), inputs.delivery_history(spark, data_dir),
+        orders, inputs.lines(spark, data_dir, orders), inputs.status_history(spark, data_dir, orders),
+        inputs.courier_fixes(spark, data_dir),
     )
 
 
@@ -329,7 +337,7 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.delivery_history(spark, data_dir)
+    return pos_ops.delivery_status_upsert(read_table(spark, data_dir, "position_feed"))
 
 
 def position_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +350,7 @@ def delivery_position(spark: SparkSession, data_dir: str, ids=None, as_of=DEFAUL
         requested = inputs.orders(spark, data_dir).select(F.col("id").alias("order_id"))
     else:
         requested = spark.createDataFrame([(i,) for i in ids], "order_id string")
-    return pos_ops.delivery_position(inputs.delivery_history(spark, data_dir), requested, as_of, default)
+    return pos_ops.delivery_position(inputs.courier_fixes(spark, data_dir), requested, as_of, default)
 
 
 def active_deliveries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -352,7 +360,8 @@ def active_deliveries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     state = current_order_state(spark, data_dir, as_of).where(F.col("status") == "OUT_FOR_DELIVERY")
     out = state.select("id", "user_id", F.col("ts").alias("out_since"))
     requested = out.select(F.col("id").alias("order_id"))
-    pos = pos_ops.delivery_position(inputs.delivery_history(spark, data_dir), requested, as_of)
+    fixes = inputs.courier_fixes(spark, data_dir).join(requested.withColumnRenamed("order_id", "id"), "id", "left_semi")
+    pos = pos_ops.delivery_position(fixes, requested, as_of)
     joined = out.join(pos, out["id"] == pos["order_id"], "left")
     return joined.select(
         "id", "user_id", "out_since",
@@ -362,31 +371,34 @@ def active_deliveries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def courier_track_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pos_ops.courier_track_distance(inputs.delivery_history(spark, data_dir))
+    return pos_ops.courier_track_distance(inputs.courier_fixes(spark, data_dir))
 
 
 def courier_speed_anomalies(spark: SparkSession, data_dir: str, max_kmh: float = 200.0) -> DataFrame:
-    return pos_ops.courier_speed_anomalies(inputs.delivery_history(spark, data_dir), max_kmh)
+    return pos_ops.courier_speed_anomalies(inputs.courier_fixes(spark, data_dir), max_kmh)
 
 
 def courier_on_time_rate(spark: SparkSession, data_dir: str, km_per_hour: float = 150.0, tolerance_s: float = 60.0) -> DataFrame:
     """Deliveries per shop-local hour of departure and the share within the estimated time plus a tolerance."""
-    history = inputs.status_history(spark, data_dir)
-    eta = delivery.delivery_eta(inputs.orders(spark, data_dir), inputs.users(spark, data_dir), history,
+    orders = stored(inputs.orders(spark, data_dir))
+    history = inputs.status_history(spark, data_dir, orders)
+    eta = delivery.delivery_eta(orders, inputs.users(spark, data_dir), history,
                                 (SHOP_LAT, SHOP_LON), km_per_hour)
     return delivery.courier_on_time_rate(eta, history, tolerance_s)
 
 
 def delivery_eta(spark: SparkSession, data_dir: str, origin=(SHOP_LAT, SHOP_LON), km_per_hour: float = 150.0) -> DataFrame:
-    eta = delivery.delivery_eta(inputs.orders(spark, data_dir), inputs.users(spark, data_dir),
-                                inputs.status_history(spark, data_dir), origin, km_per_hour)
+    orders = stored(inputs.orders(spark, data_dir))
+    eta = delivery.delivery_eta(orders, inputs.users(spark, data_dir), inputs.status_history(spark, data_dir, orders),
+                                origin, km_per_hour)
     return eta.select("id", "user_id", "distance_m", "travel_s", "departure", "arrival")
 
 
 def route_points(spark: SparkSession, data_dir: str, origin=(SHOP_LAT, SHOP_LON), km_per_hour: float = 150.0,
                  step_s: float = 1.0) -> DataFrame:
-    eta = delivery.delivery_eta(inputs.orders(spark, data_dir), inputs.users(spark, data_dir),
-                                inputs.status_history(spark, data_dir), origin, km_per_hour)
+    orders = stored(inputs.orders(spark, data_dir))
+    eta = delivery.delivery_eta(orders, inputs.users(spark, data_dir), inputs.status_history(spark, data_dir, orders),
+                                origin, km_per_hour)
     return delivery.route_points(eta, origin, step_s)
 
 

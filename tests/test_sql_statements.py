@@ -35,7 +35,7 @@ def duck_result(data_dir: str, name: str):
 def test_job_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = duck_result(data_dir, name)
-    actual = job_of(name)(spark, data_dir).select(*expected.columns).toPandas()
+    actual = job_of(name)(spark, data_dir).select(*(f"`{column}`" for column in expected.columns)).toPandas()
     assert_same_rows(actual, expected)
 
 
