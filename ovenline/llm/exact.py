@@ -1,24 +1,32 @@
-"""Exact duplicates by a tree merge of digest runs by grouping.
-
-Every document belongs to one of ``fan_in ** levels`` runs by a hash of its
-id. A run is a table of distinct digests, each with the id to keep and its
-count. In each round, ``fan_in`` neighbouring runs exchange their rows by
-digest and merge into one, which keeps the winning id; after the last round a
-single run, spread over the cluster by digest, holds every digest once. The
-result returns the way it came: a digest's winner goes to each run that holds
-the digest, and from there to the documents of the run. So a text copied a
-million times is split over all runs and is nowhere gathered in one task.
-
-Digests are SHA-256, so equal digests are taken as equal texts.
+"""Exact duplicates by a tree merge of sorted digest runs.
+
+Every stored partition of the documents makes one run: its digests in order, each
+once, with the id to keep and the number of its copies. In each round ``FAN_IN``
+neighbouring runs are dealt out by digest, sorted and merged in one pass, in which
+the best id of equal digests is the first to come; after the last round one run, spread over
+the cluster, holds every digest once. The result returns the way it came: a
+digest's winner goes to each first run that holds it, and from there to the
+documents. So a text copied a million times is nowhere gathered in one task.
+
+Where digests meet they are verified: texts count as equal only if their
+length and a second, independent hash agree too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenline.session import stored
+
 LEVELS = 2
 FAN_IN = 16
+DIGEST = ["digest", "size", "check"]
 
 
 def text_digest(text: Column) -> Column:
@@ -26,31 +34,50 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def merge_runs(runs: DataFrame, fan_in: int, keep_largest: bool) -> DataFrame:
-    """Merge each ``fan_in`` neighbouring runs, keeping the winning id and the count of every digest."""
-    best = F.max if keep_largest else F.min
-    return runs.groupBy("digest", F.floor(F.col("run") / fan_in).alias("run")).agg(
-        best("keep_id").alias("keep_id"), F.sum("copies").alias("copies")
-    )
-
-
-def digest_groups(
-    items: DataFrame, keep_largest: bool = True, levels: int = LEVELS, fan_in: int = FAN_IN
-) -> DataFrame:
-    """Add ``keep_id`` and ``group_size`` to rows of (``item_id``, ``digest``, ...).
+def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge neighbouring rows with equal run and digest: the first stays, with the copies of all."""
+    open_row = None  # of a group that the next batch may continue
+    for batch in batches:
+        if open_row is not None:
+            batch = pa.concat_batches([open_row, batch])
+        if not len(batch):
+            continue
+        new = np.zeros(len(batch), bool)
+        new[0] = True
+        for name in ("run", *DIGEST):
+            column = batch.column(name)
+            new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(new)
+        copies = np.add.reduceat(batch.column("copies").to_numpy(), first)
+        merged = batch.take(pa.array(first)).set_column(batch.schema.get_field_index("copies"), "copies", pa.array(copies))
+        open_row = merged[-1:]
+        yield merged[:-1]
+    if open_row is not None:
+        yield open_row
+
+
+def merged_runs(runs: DataFrame, keep_largest: bool) -> DataFrame:
+    """Sort the runs that share a partition and merge them in one pass."""
+    best = F.col("keep_id").desc_nulls_last() if keep_largest else F.col("keep_id").asc_nulls_last()
+    return runs.sortWithinPartitions("run", *DIGEST, best).mapInArrow(merge_sorted, runs.schema)
+
+
+def digest_groups(items: DataFrame, keep_largest: bool = True, levels: int = LEVELS, fan_in: int = FAN_IN) -> DataFrame:
+    """Add ``keep_id`` and ``group_size`` to rows of (``item_id``, ``digest``, ``size``, ``check``).
 
     Null ids lose against any other id; a group of null ids only keeps null.
     Rows that repeat an id count each in ``group_size``.
     """
-    items = items.withColumn("run", F.pmod(F.xxhash64("item_id"), F.lit(fan_in**levels)))
-    best = F.max if keep_largest else F.min
-    first = items.groupBy("digest", "run").agg(best("item_id").alias("keep_id"), F.count("*").alias("copies"))
-    merged = first
+    run = F.pmod(F.spark_partition_id(), F.lit(fan_in**levels)).alias("run")
+    items = stored(items.select(run, "*"))
+    single = items.select("run", *DIGEST, F.col("item_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
+    first = merged = stored(merged_runs(single, keep_largest))
     for _ in range(levels):
-        merged = merge_runs(merged, fan_in, keep_largest)
-    winners = merged.select("digest", "keep_id", F.col("copies").alias("group_size"))
-    by_run = first.select("digest", "run").join(winners, "digest")
-    return items.join(by_run, ["digest", "run"]).drop("run")
+        dealt = merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")).repartition("run", "digest")
+        merged = merged_runs(dealt, keep_largest)
+    winners = stored(merged.select(*DIGEST, "keep_id", F.col("copies").alias("group_size")))
+    by_run = stored(first.select("run", *DIGEST).distinct().join(winners, DIGEST))
+    return items.join(by_run, ["run", *DIGEST]).drop("run")
 
 
 def exact_duplicates(
@@ -61,13 +88,17 @@ def exact_duplicates(
     Null texts equal the empty text. Ties cannot arise between different ids;
     rows repeating the kept id are all marked as kept.
     """
-    items = docs.select(F.col(id_column).alias("item_id"), text_digest(F.col(text_column)).alias("digest"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    items = docs.select(
+        F.col(id_column).alias("item_id"), F.unhex(text_digest(text)).alias("digest"),
+        F.octet_length(text).alias("size"), F.xxhash64(text).alias("check"),
+    )
     return digest_groups(items, keep_largest).select(
         F.col("item_id").alias(id_column),
         "keep_id",
         "group_size",
         F.col("item_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.col("digest").alias("text_sha256"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 

@@ -30,6 +30,10 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 UNSEEN = frozenset("script style noscript template head title svg math iframe object select option textarea button".split())
 #: Elements that may stand in a page's head; any other one ends a head that is still open.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
+#: Drawings, whose tags may close themselves.
+DRAWN = frozenset({"svg", "math"})
+#: Controls that end before the next block if their end tag is missing.
+CONTROLS = frozenset({"button", "select", "option"})
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li"}), "td": frozenset({"td", "th"}), "tr": frozenset({"tr"})}
 NAME_WORD = re.compile(r"[a-z]+")
 #: A tag that the end of the page cuts off; it is no text.
@@ -47,8 +51,10 @@ class Block:
 class BlockReader(HTMLParser):
     """Splits a page into leaf blocks; copes with unclosed tags and pages cut off anywhere."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
+        lowered = html.lower()
+        self.ends_ahead = {tag: lowered.count(f"</{tag}") for tag in CONTROLS}
         self.open: list[tuple[str, tuple[str, ...], bool]] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
@@ -77,6 +83,8 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         self.in_link = 0
+        while self.open and tag not in CONTROLS and not self.ends_ahead.get(self.open[-1][0], 1):
+            self.open.pop()
         if tag in EMPTY:
             return
         if self.open and self.open[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
@@ -88,8 +96,12 @@ class BlockReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in DRAWN:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in CONTROLS:
+            self.ends_ahead[tag] -= 1
         if tag in INLINE:
             self.in_link -= tag == "a" and self.in_link > 0
             return
@@ -109,8 +121,9 @@ class BlockReader(HTMLParser):
 
 
 def read_blocks(html: str) -> list[Block]:
-    reader = BlockReader()
-    reader.feed(CUT_TAG.sub("", html))
+    whole = CUT_TAG.sub("", html)
+    reader = BlockReader(whole)
+    reader.feed(whole)
     reader.close()
     reader.end_block()
     return reader.blocks

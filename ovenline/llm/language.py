@@ -47,11 +47,15 @@ def script(letter: str) -> str:
     return unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
 
 
+def padded(text: str) -> str:
+    """The text in lower case between two word edges."""
+    return f" {text.lower()} "
+
+
 def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case letters of all texts with one word edge around words, and the text each belongs to."""
-    lowered = [f" {text.lower()} " for text in texts]
-    codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])
+    """Letters of all padded texts with one word edge between words, and the text each belongs to."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
     seen = np.zeros(0x110000, np.int64)
     seen[codes] = 1
     for code in np.flatnonzero(seen):
@@ -63,7 +67,7 @@ def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_vectors(texts: list[str], dimensions: int, size: int) -> np.ndarray:
-    """One row per text: the bundled vectors of its n-grams; all zero if it has no letters."""
+    """One row per padded text: the bundled vectors of its n-grams; all zero if it has no letters."""
     vectors = np.zeros((len(texts), dimensions), np.float32)
     codes, owner = letters_of(texts)
     count = len(codes) - size + 1
@@ -99,13 +103,17 @@ def text_vectors(texts: list[str], dimensions: int, size: int) -> np.ndarray:
 
 
 def whole_text_vectors(texts: list[str], dimensions: int, size: int) -> np.ndarray:
-    """As ``text_vectors``; longer texts are bundled from parts, so memory does not grow with them."""
+    """The bundled n-gram vectors of whole texts; longer texts are bundled from parts, so memory does not grow with them.
+
+    Neighbouring parts share just so many letters that every n-gram lies in exactly one.
+    """
+    texts = [padded(text) for text in texts]
     vectors = np.zeros((len(texts), dimensions), np.float32)
     short = [i for i, text in enumerate(texts) if len(text) <= PART_BYTES]
     vectors[short] = text_vectors([texts[i] for i in short], dimensions, size)
     for i in set(range(len(texts))) - set(short):
         for start in range(0, len(texts[i]), PART_BYTES):
-            vectors[i] += text_vectors([texts[i][start : start + PART_BYTES]], dimensions, size)[0]
+            vectors[i] += text_vectors([texts[i][start : start + PART_BYTES + size - 1]], dimensions, size)[0]
     return vectors
 
 
@@ -123,15 +131,18 @@ class LanguageModel:
     scripts: frozenset[str]
 
     def predict(self, texts: list[str]) -> pa.Array:
-        """(language, cosine) of each text; ``und`` and 0 if it has no letters of a known script."""
+        """(language, cosine, known script) of each text; ``und`` and 0 if it has no letters."""
         vectors = whole_text_vectors(texts, self.prototypes.shape[1], self.size)
         likeness = unit(vectors) @ self.prototypes.T
         written = [any(script(letter) in self.scripts for letter in text) for text in texts]
-        named = vectors.any(axis=1) & np.array(written, bool) & (len(self.languages) > 0)
+        named = vectors.any(axis=1) & (len(self.languages) > 0)
         best = likeness.argmax(axis=1) if len(self.languages) else np.zeros(len(texts), int)
         languages = [self.languages[i] if known else UNKNOWN for i, known in zip(best, named)]
         scores = np.where(named, np.clip(likeness.max(axis=1, initial=0.0), 0.0, 1.0), 0.0)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(written, pa.bool_())],
+            ["lang", "score", "known_script"],
+        )
 
 
 def train_languages(
@@ -185,9 +196,10 @@ def train_languages(
 
 
 def language(model: LanguageModel):
-    """Column function: struct of ``lang`` and ``score`` (cosine, 0 to 1) of a text.
+    """Column function: struct of ``lang``, ``score`` (cosine, 0 to 1) and ``known_script`` of a text.
 
-    Null texts and texts without letters of a known script are ``und`` with score 0; equal cosines
-    go to the first language by name.
+    Null texts and texts without letters are ``und`` with score 0; equal cosines go to the first
+    language by name. A text without any letter in a script of the learned languages still gets the
+    nearest of them, and ``known_script`` is false.
     """
-    return text_function(model.predict, "lang string, score double", PART_BYTES)
+    return text_function(model.predict, "lang string, score double, known_script boolean", PART_BYTES)

@@ -4,8 +4,9 @@ Each task packs its documents in blocks. Full windows are cut off first, which
 leaves one rest below the window length per document. Pairs and triples of
 rest lengths that fill a window exactly are enumerated, and a non-negative
 least squares fit finds how often to use each so that together they use up the
-histogram of rests. The rounded counts are laid out; the few rests left over are
-packed one after the other and cut at the window end. The last window of a
+histogram of rests. The counts are rounded, the largest first, and laid out, and
+what is left is fitted again until no combination fills a window; the few rests that remain
+are packed one after the other and cut at the window end. The last window of a
 block is split into sequences whose lengths are powers of two.
 
 Blocks hold a bounded number of tokens, so memory does not grow with the input
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ovenline.llm.texts import slices
-from ovenline.llm.token_counts import byte_letters
+from ovenline.llm.token_counts import LONGEST_REMEMBERED, byte_letters
 
 ID_BYTES = 4
 REMEMBERED = 400_000
@@ -74,9 +75,13 @@ class WordIds:
         split = [text.encode().split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn(set().union(*split) - self.known.keys())
+        new = set().union(*split) - self.known.keys()
+        self.learn(new)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
 
 
 @lru_cache(maxsize=2)
@@ -85,23 +90,22 @@ def word_ids(definition: str) -> WordIds:
 
 
 def combinations(lengths: np.ndarray, window: int, most: int) -> np.ndarray:
-    """Up to ``most`` triples of the given lengths that sum to ``window``; pairs have a zero."""
+    """About ``most`` triples of the given lengths that sum to ``window``; pairs have a zero.
+
+    All pairs come first. Every length leads an equal number of triples, with second lengths spread over all that fit.
+    """
     present = np.zeros(window + 1, bool)
     present[lengths] = True
     partner = window - lengths
     pairs = lengths[(lengths <= partner) & present[partner]]
     found = [np.stack([pairs, window - pairs, np.zeros_like(pairs)], 1)]
-    room = most - len(pairs)
-    for first in lengths:
-        if room <= 0:
-            break
-        second = lengths[lengths >= first]
-        third = window - first - second
-        fits = (third >= second) & present[np.maximum(third, 0)]
-        second = second[fits][:8]
+    each = max(1, most // len(lengths))
+    for first in lengths[3 * lengths <= window]:
+        second = lengths[(lengths >= first) & (2 * lengths <= window - first)]
+        second = second[present[window - first - second]]
+        second = second[:: max(1, len(second) // each)][:each]
         found.append(np.stack([np.full_like(second, first), second, window - first - second], 1))
-        room -= len(second)
-    return np.concatenate(found)[:most]
+    return np.concatenate(found)
 
 
 def fit_counts(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -140,16 +144,23 @@ def plan(lengths: Iterable[int], window: int, most_patterns: int = 4096) -> Iter
             by_rest.setdefault(length - full, []).append((document, full, length - full))
     if not by_rest:
         return
-    histogram = np.zeros(window + 1, np.int64)
-    histogram[list(by_rest)] = [len(pieces) for pieces in by_rest.values()]
-    patterns = combinations(np.array(sorted(by_rest)), window, most_patterns)
-    counts = np.rint(fit_counts(patterns, histogram)).astype(int)
-    for at in np.argsort(-counts, kind="stable"):
-        parts = [int(length) for length in patterns[at] if length]
-        for _ in range(counts[at]):
-            if any(len(by_rest[part]) < parts.count(part) for part in parts):
-                break
-            yield [by_rest[part].pop() for part in parts]
+    placed = True
+    while placed:
+        placed = False
+        histogram = np.zeros(window + 1, np.int64)
+        histogram[list(by_rest)] = [len(pieces) for pieces in by_rest.values()]
+        present = np.flatnonzero(histogram)
+        patterns = combinations(present, window, most_patterns) if len(present) else np.empty((0, 3), int)
+        if not len(patterns):
+            break
+        counts = fit_counts(patterns, histogram)
+        for at in np.argsort(-counts, kind="stable"):
+            parts = [int(length) for length in patterns[at] if length]
+            for _ in range(max(1, round(counts[at]))):  # fractions round up while there are rests
+                if any(len(by_rest[part]) < parts.count(part) for part in parts):
+                    break
+                yield [by_rest[part].pop() for part in parts]
+                placed = True
     left = [piece for rest in sorted(by_rest, reverse=True) for piece in by_rest[rest]]
     total = sum(length for _, _, length in left)
     sizes = iter([window] * (total // window) + powers_of_two(total % window))

@@ -43,7 +43,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; ``held_out`` marks those the model has not seen."""
     found = language(language_model(spark, data_dir))("text")
     rows = documents(spark, data_dir).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), found.alias("l"))
-    return rows.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+    return rows.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.known_script")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

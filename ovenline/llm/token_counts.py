@@ -32,6 +32,8 @@ PRETOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 REMEMBERED = 400_000
+#: Longer texts are not remembered, so a memo takes some tens of megabytes at most.
+LONGEST_REMEMBERED = 64
 
 
 def byte_letters() -> dict[int, str]:
@@ -42,13 +44,15 @@ def byte_letters() -> dict[int, str]:
 
 
 class Memo(dict):
-    """Remembers the results of a function of one text, starting anew when full."""
+    """Remembers the results of a function of short texts, starting anew when full."""
 
     def __init__(self, function: Callable[[str], int], most: int = REMEMBERED):
         super().__init__()
         self.function, self.most = function, most
 
     def __missing__(self, text: str) -> int:
+        if len(text) > LONGEST_REMEMBERED:
+            return self.function(text)
         if len(self) >= self.most:
             self.clear()
         result = self[text] = self.function(text)
@@ -73,6 +77,7 @@ class PrefixCounter:
         special = [token["content"] for token in tokenizer["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.remembered = 0
         self.pretoken = Memo(lambda text: self.prefix_counts(text)[-1])
         self.bare = Memo(self.stretch)
         self.spaced = Memo(lambda word: self.stretch(" " + word))
@@ -94,6 +99,9 @@ class PrefixCounter:
         start), which tokens may stand behind it in an encoding.
         """
         letters = "".join(map(self.letters.__getitem__, pretoken.encode()))
+        if self.remembered > 4 * REMEMBERED:
+            self.followers.clear()
+            self.remembered = 0
         counts: list[int] = [0] + [-1] * len(letters)
         last = [""] * len(counts)
         for end, (size, token) in self.found.iter(letters):
@@ -104,6 +112,7 @@ class PrefixCounter:
                 if fits is None:
                     fits = self.merged(before + token) == ([before, token] if before else [token])
                     self.followers[before][token] = fits
+                    self.remembered += 1
                 if fits:
                     counts[end + 1] = counts[start] + 1
                     last[end + 1] = token
@@ -139,9 +148,23 @@ class PrefixCounter:
         return list(accumulate(ends)), list(accumulate(counts))
 
     def fitting_prefix(self, text: str, budget: int) -> int:
-        """Length of the longest prefix, ending at a word, that takes at most ``budget`` tokens."""
+        """Length of the longest prefix within ``budget`` tokens, cut at words, and inside the first word that is too long.
+
+        There it ends with the last pretoken, or whole character of one, that still fits.
+        """
         ends, counts = self.table(text)
-        return ends[bisect_right(counts, budget) - 1]
+        at = bisect_right(counts, budget) - 1
+        if at:
+            return ends[at]
+        end = left = 0
+        for part in PRETOKENS.findall(text[: ends[1]] if len(ends) > 1 else text):
+            own = self.prefix_counts(part)
+            if left + own[-1] <= budget:
+                end, left = end + len(part), left + own[-1]
+                continue
+            sizes = accumulate(len(letter.encode()) for letter in part)
+            return end + max((i for i, size in enumerate(sizes, 1) if 0 <= own[size] <= budget - left), default=0)
+        return end
 
 
 @lru_cache(maxsize=2)

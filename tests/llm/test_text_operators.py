@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
+from ovenline.llm import language as language_module
 from ovenline.llm.archives import read_archives, write_archives
 from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
 from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates
@@ -114,6 +116,23 @@ def test_plan_holds_every_token_once_without_padding(lengths):
     }
 
 
+def test_most_rests_are_placed_whole_by_the_solved_combinations():
+    rng = random.Random(9)
+    lengths = [int(rng.lognormvariate(6, 1.2)) + 1 for _ in range(4000)]
+    whole = sum(start % 4096 == 0 and start + length == lengths[document] for sequence in plan(lengths, 4096) for document, start, length in sequence)
+    assert whole >= 0.8 * sum(length % 4096 > 0 for length in lengths)
+
+
+def test_fitting_prefix_cuts_inside_a_long_word():
+    path = tokenizer_file("byte_bpe_50k.json")
+    counter, library = PrefixCounter(Path(path).read_text()), Tokenizer.from_file(path)
+    for text in ("漢字かな交じり文" * 40, "x" * 900 + " end", "a1!b2?" * 99):
+        for budget in (0, 1, 7, 50):
+            end = counter.fitting_prefix(text, budget)
+            assert len(library.encode(text[:end], add_special_tokens=False).ids) <= budget
+            assert end or not budget or len(library.encode(text[0]).ids) > budget
+
+
 def test_packed_pieces_rebuild_every_document(spark, odd_docs):
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
     packed = pack_documents(odd_docs, lambda texts: word_ids(definition)(texts), 2, window=64).toPandas()
@@ -217,6 +236,13 @@ def test_extractor_takes_the_article_only():
     assert [extractor.extract(text) for text in ("", "<script>x", "<p", "</artic")] == [""] * 4
 
 
+@pytest.mark.parametrize("odd", ['<svg class="icon"/>', "<math/>", "<button>Share", "<select><option>One<option>Two"])
+def test_text_behind_odd_elements_is_read(odd):
+    page = f"<article><h1>A title</h1>{odd}<p>First paragraph of the text.</p><p>Second one.</p></article>"
+    assert default_extractor().extract(page) == "A title\nFirst paragraph of the text.\nSecond one."
+    assert "Share" not in str(read_blocks("<p>a<button><div>Share</div></button><p>b"))
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<div>", "<b>Bold</b> "])
 def test_text_after_a_head_without_end_tag_is_read(start):
     head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x>no</noscript><style>p{}</style>\n"
@@ -238,7 +264,7 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     model = train_languages(docs.where("doc_id % 3 <> 1 or doc_id % 2 = 0"))
     found = docs.select("doc_id", "lang", language(model)("text").alias("l")).collect()
     assert all(row["l"]["lang"] == row["lang"] for row in found if row["doc_id"] < 900)
-    assert [tuple(row["l"]) for row in found if row["doc_id"] >= 900] == [("und", 0.0)] * 2
+    assert [tuple(row["l"]) for row in found if row["doc_id"] >= 900] == [("und", 0.0, False)] * 2
     empty = train_languages(docs.limit(0))
     assert docs.select(language(empty)("text")["lang"]).distinct().collect() == [("und",)]
 
@@ -250,6 +276,32 @@ def test_short_texts_stay_and_unknown_scripts_go(spark, sf001):
     assert {row["text"] for row in kept.collect()} == set(known)
 
 
+def test_letters_of_other_scripts_get_the_nearest_language(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat", "en"), ("die katze", "de")] * 20)]
+    model = train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = model.predict(["Привет, как дела", "漢字", "Ｈｅｌｌｏ ｗｏｒｌｄ", "the", "1 2"]).to_pylist()
+    assert [row["lang"] in ("en", "de") for row in found] == [True] * 4 + [False]
+    assert [row["known_script"] for row in found] == [False, False, False, True, False]
+
+
+def test_long_texts_bundle_like_short_ones(monkeypatch):
+    """Parts of any length give the vector of the whole text, which counts every trigram once."""
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("ab c.İ漢") for _ in range(rng.randint(0, 60))) for _ in range(60)]
+    whole = language_module.whole_text_vectors(texts, 64, 3)
+    plain = np.zeros_like(whole)
+    for row, text in zip(plain, texts):
+        letters = re.sub(r" +", " ", "".join(c if c.isalpha() else " " for c in f" {text.lower()} "))
+        for gram in zip(letters, letters[1:], letters[2:]):
+            if gram[1] != " ":
+                vectors = [language_module.letter_vector(ord(c), 64).astype(int) for c in gram]
+                row += np.prod([np.roll(v, turn) for v, turn in zip(vectors, (2, 1, 0))], axis=0)
+    assert (whole == plain).all()
+    for size in (3, 7, 20):
+        monkeypatch.setattr(language_module, "PART_BYTES", size)
+        assert (language_module.whole_text_vectors(texts, 64, 3) == whole).all()
+
+
 def test_toxicity_learns_insults_and_judges_clauses(spark):
     rng = random.Random(4)
     rows = []
