@@ -39,7 +39,7 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_row = None  # of a group that the next batch may continue
     for batch in batches:
         if open_row is not None:
-            batch = pa.concat_batches([open_row, batch])
+            batch = pa.concat_batches([pa.RecordBatch.from_arrays(open_row.columns, schema=batch.schema), batch])
         if not len(batch):
             continue
         new = np.zeros(len(batch), bool)

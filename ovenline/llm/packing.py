@@ -99,13 +99,16 @@ def combinations(lengths: np.ndarray, window: int, most: int) -> np.ndarray:
     partner = window - lengths
     pairs = lengths[(lengths <= partner) & present[partner]]
     found = [np.stack([pairs, window - pairs, np.zeros_like(pairs)], 1)]
+    leads, third = lengths[3 * lengths <= window], window - lengths
+    fits = (lengths >= leads[:, None]) & (2 * lengths <= window - leads[:, None])
+    lead, second = np.nonzero(fits & present[np.maximum(third - leads[:, None], 0)])
+    counts = np.bincount(lead, minlength=len(leads))
+    place = np.arange(len(lead)) - (np.cumsum(counts) - counts)[lead]
     each = max(1, most // len(lengths))
-    for first in lengths[3 * lengths <= window]:
-        second = lengths[(lengths >= first) & (2 * lengths <= window - first)]
-        second = second[present[window - first - second]]
-        second = second[:: max(1, len(second) // each)][:each]
-        found.append(np.stack([np.full_like(second, first), second, window - first - second], 1))
-    return np.concatenate(found)
+    step = np.maximum(1, counts // each)[lead]
+    taken = (place % step == 0) & (place < each * step)
+    first, second = leads[lead[taken]], lengths[second[taken]]
+    return np.concatenate([*found, np.stack([first, second, window - first - second], 1)])
 
 
 def fit_counts(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 200) -> np.ndarray:

@@ -23,7 +23,7 @@ from corpus_pipeline import keep_known_languages
 from ovenline.llm import language as language_module
 from ovenline.llm.archives import read_archives, write_archives
 from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
-from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates
+from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates, merged_runs
 from ovenline.llm.extraction import default_extractor, read_blocks
 from ovenline.llm.language import language, train_languages
 from ovenline.llm.packing import WordIds, pack_documents, plan, word_ids
@@ -166,6 +166,19 @@ def plain_fingerprint(text: str) -> int:
     return sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) * 2 > len(hashes))
 
 
+def test_runs_merge_over_the_ends_of_batches(spark):
+    """Batches of two rows: groups go on from one to the next; a differing check keeps equal digests apart."""
+    rows = [(0, b"a", 1, 1, 9), (0, b"a", 1, 1, 7), (0, b"a", 1, 1, None), (0, b"a", 1, 2, 5), (0, b"b", 1, 1, 3), (0, b"b", 1, 1, 2)]
+    runs = spark.createDataFrame([(*row, 1) for row in rows], "run int, digest binary, size int, check long, keep_id long, copies long")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = merged_runs(runs.withColumn("copies", F.lit(1).cast("long")).coalesce(1), keep_largest=True).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert [(bytes(r["digest"]), r["check"], r["keep_id"], r["copies"]) for r in found] == [(b"a", 1, 9, 3), (b"a", 2, 5, 1), (b"b", 1, 3, 2)]
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark, odd_docs):
     docs = [(row["doc_id"], plain_fingerprint(row["text"] or "")) for row in odd_docs.collect()]
     group = {i: i for i, _ in docs}
