@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.functions.time import ts_lit
+from ovenline.functions.time import event_time, ts_lit
+from ovenline.sources.feeds import ITEM_TYPE, ORDER_COLUMNS, order_facts
 
 LINE_COLUMNS = [
     "order_id", "line_no", "ts", "dt", "product_id", "product_name", "product_category",
@@ -208,3 +212,39 @@ def orders_from_lines(lines: DataFrame) -> DataFrame:
         F.col("order_id").alias("id"), "created_at", items.alias("items"),
         F.when(F.col("unpriced") == 0, F.col("total")).cast("decimal(18,2)").alias("price"),
     )
+
+
+def migrated_orders(legacy: DataFrame, users: DataFrame) -> DataFrame:
+    """Single-product orders of the older producer as rows of the orders table.
+
+    Of several records of an order the earliest arrival with a readable time counts. The order goes to
+    the customer's home, which is null for unknown customers. A price per item is null if the total is or nothing was ordered.
+    """
+    readable = legacy.withColumn("ts", event_time("created_at")).where("ts IS NOT NULL AND order_id IS NOT NULL")
+    first = F.min_by(
+        F.struct("user_id", "ts", "product_id", "quantity", "total", "msg_offset"), F.struct("msg_time", "msg_offset")
+    ).alias("w")
+    total = F.col("total").try_cast("decimal(24,10)")
+    cents = lambda value: F.round(value, 2).cast("decimal(18,2)")
+    line = F.struct(
+        F.col("product_id").cast("string").alias("product_id"), "quantity",
+        cents(F.try_divide(total, F.col("quantity"))).alias("price"),
+    )
+    homes = users.select(F.col("id").alias("user_id"), F.col("lat").alias("delivery_lat"), F.col("lon").alias("delivery_lon"))
+    orders = readable.groupBy(F.col("order_id").alias("id")).agg(first).select("id", "w.*").select(
+        "id", "user_id", "ts", cents(total).alias("price"), F.array(line).cast(ITEM_TYPE).alias("items"), "msg_offset"
+    )
+    return order_facts(orders.join(homes, "user_id", "left")).select(*ORDER_COLUMNS)
+
+
+def line_repairs(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """Order lines that must be inserted, deleted or updated for the stored ones to become the right ones."""
+    key, compared = ["order_id", "line_no"], ["product_name", "product_category", "product_image", "product_price"]
+    side = lambda lines, name: lines.select(*key, F.struct("dt", *compared).alias(name))
+    both = side(stored, "old").join(side(right, "new"), key, "full")
+    changed = reduce(or_, (~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in compared))
+    action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(changed, "update")
+    return both.withColumn("action", action).where("action IS NOT NULL").select(
+        *key, F.coalesce("new.dt", "old.dt").alias("dt"), "action",
+        F.col("old.product_price").alias("stored_price"), F.col("new.product_price").alias("right_price"),
+    )

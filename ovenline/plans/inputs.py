@@ -20,8 +20,8 @@ def orders(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> Da
     return order_ingest(read_table(spark, data_dir, "order_feed"), with_arrival=with_arrival)
 
 
-def order_heads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_heads(read_table(spark, data_dir, "order_feed"))
+def order_heads(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
+    return decode_heads(read_table(spark, data_dir, "order_feed"), with_arrival)
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:

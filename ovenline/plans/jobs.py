@@ -15,6 +15,7 @@ from ovenline.functions.geo import SHOP_LAT, SHOP_LON
 from ovenline.operators import basket, customers, dashboard, delivery, order_page, orders as order_ops
 from ovenline.operators import positions as pos_ops
 from ovenline.operators import products as product_ops
+from ovenline.operators import sales
 from ovenline.operators import statuses as status_ops
 from ovenline.operators.tables import flatten_record
 from ovenline.plans import inputs
@@ -303,6 +304,33 @@ def delivery_time_prediction(spark: SparkSession, data_dir: str, split="2026-05-
     return predicted.select("id", "ts", "predicted_seconds", "actual_seconds")
 
 
+def demand_forecast(spark: SparkSession, data_dir: str, split="2026-05-05T00:00:00Z", root: str | None = None) -> DataFrame:
+    """Items of every category expected in each of the 24 hours from ``split`` on, beside those ordered.
+
+    The model and the forecast's error are stored below ``root``.
+    """
+    root = root or work_dir(spark, "demand")
+    demand = stored(sales.hourly_demand(inputs.lines(spark, data_dir)))
+    sales.train_demand(demand, split).write.mode("overwrite").parquet(f"{root}/model")
+    forecast = sales.forecast_demand(spark.read.parquet(f"{root}/model"), demand, split)
+    sales.forecast_error(forecast, demand, split).write.mode("overwrite").parquet(f"{root}/error")
+    return forecast
+
+
+def price_change_effect(spark: SparkSession, data_dir: str, period="PT6H") -> DataFrame:
+    """Each product's share of all items sold before and after every change of its price."""
+    versions = stored(inputs.versions(spark, data_dir))
+    lines = order_ops.order_items_enrich(inputs.orders(spark, data_dir), versions)
+    return sales.price_change_effect(stored(sales.price_changes(versions)), lines, period)
+
+
+def next_kitchen_site(spark: SparkSession, data_dir: str, km_per_hour: float = 150.0) -> DataFrame:
+    """For every cell of the delivery area, the courier time that a second kitchen there would have saved."""
+    from ovenline.operators.sites import kitchen_sites
+
+    return kitchen_sites(inputs.orders(spark, data_dir), km_per_hour=km_per_hour)
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day of arrival: records that were accepted, rejected or repeats of others."""
     from ovenline.operators import reconciliation
@@ -467,6 +495,15 @@ def normalize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(extract_products(spark, data_dir))
 
 
+def menu_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose menu page disagrees with the product table after all its changes."""
+    from ovenline.operators import catalog
+
+    fetched = read_table(spark, data_dir, "product_pages").groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    products = product_ops.product_table_at(read_table(spark, data_dir, "product_changes"), None)
+    return catalog.menu_discrepancies(normalize_products(spark, data_dir).join(fetched, "url"), products)
+
+
 def build_product_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Menu pages to a written catalogue (CSV and JSON lines), with reports of pending and broken pages.
 

@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenline.functions.time import to_timedelta, to_utc_datetime
+from ovenline.functions.time import to_timedelta, to_utc_datetime, ts_lit
 from ovenline.operators import dashboard, statuses
-from ovenline.operators.orders import order_items_enrich
+from ovenline.operators.orders import enrich_items_current, line_repairs, migrated_orders, order_items_enrich
 from ovenline.operators.positions import delivery_status_upsert
+from ovenline.operators.products import product_table_at
 from ovenline.operators.recovery import recover_orders, without_orders
+from ovenline.operators.sales import bookings
 from ovenline.plans import inputs
 from ovenline.plans.inputs import DEFAULT_AS_OF
 from ovenline.session import stored, work_dir
@@ -35,8 +37,11 @@ SCHEMAS = {
     "deliveryStatuses": "id string, delivery_lat double, delivery_lon double, status string, "
     "location struct<lon:double,lat:double>, ts timestamp, seq bigint, dt date, is_current boolean",
     "order_quarantine": "msg_offset bigint, msg_key string, msg_time timestamp, payload string, reason string",
+    "live_order_lines": "order_id string, line_no int, ts timestamp, dt date, product_id bigint, product_name string, "
+    "product_category string, product_image string, product_price double, quantity int",
+    "sales_ledger": "business_date date, booked_on date, orders bigint, revenue decimal(28,2), is_correction boolean",
 }
-PARTITIONS = {name: "reason" if name == "order_quarantine" else "dt" for name in SCHEMAS}
+PARTITIONS = dict.fromkeys(SCHEMAS, "dt") | {"order_quarantine": "reason", "sales_ledger": "booked_on"}
 DASHBOARD_TABLES = ("orders", "order_items_enriched", "orders_enriched")
 DAILY_TABLES = (*DASHBOARD_TABLES, "deliveryStatuses")
 
@@ -112,6 +117,58 @@ def replay_quarantined_orders(spark: SparkSession, data_dir: str, root: str | No
     return recovered
 
 
+def migrate_legacy_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the single-product orders of the older producer to the orders table.
+
+    Orders whose id the table has already stay out, so a further run on the same ``root`` adds nothing.
+    Returns the orders added.
+    """
+    store = load_serving_tables(spark, data_dir, root or work_dir(spark, "migration"), ("orders",))
+    legacy = migrated_orders(read_table(spark, data_dir, "legacy_order_feed"), inputs.users(spark, data_dir))
+    added = stored(legacy.join(store.read("orders").select("id"), "id", "left_anti"))
+    if not added.isEmpty():
+        store.commit(store.append("orders", added))
+    return added
+
+
+def repair_enriched_items(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Give stored order lines the product version that was in force when they were ordered.
+
+    The lines are those that a live join with the product table left up to ``as_of``; they are stored first
+    unless ``root`` has them. Only days with a wrong line are written again, all in one step. Returns what changed.
+    """
+    store = serving_store(spark, root or work_dir(spark, "repair"))
+    orders = stored(inputs.orders(spark, data_dir))
+    if "live_order_lines" not in store.version().tables:
+        products = product_table_at(read_table(spark, data_dir, "product_changes"), as_of)
+        live = enrich_items_current(orders, products, as_of).withColumn("dt", F.to_date("ts"))
+        store.commit(store.append("live_order_lines", live))
+    now = store.version()
+    right = stored(order_items_enrich(orders.where(F.col("ts") <= ts_lit(as_of)), inputs.versions(spark, data_dir)))
+    repairs = stored(line_repairs(store.read("live_order_lines", version=now), right))
+    days = [row["dt"] for row in repairs.select("dt").distinct().collect()]
+    if days:
+        store.commit(store.replace("live_order_lines", right.where(F.col("dt").isin(days)), days, now))
+    return repairs
+
+
+def sales_ledger(spark: SparkSession, data_dir: str, root: str | None = None, through: str | None = None) -> DataFrame:
+    """Book the sales of every shop-local day not booked yet, and return the whole ledger.
+
+    Orders that arrive after their day are booked as corrections on the day of their arrival; booked rows never
+    change. Run it after the end of a day with that day as ``through`` (ISO date); without it all days count as ended.
+    """
+    store = serving_store(spark, root or work_dir(spark, "ledger"))
+    rows = stored(bookings(inputs.order_heads(spark, data_dir, with_arrival=True)))
+    days = {row["booked_on"].isoformat() for row in rows.select("booked_on").distinct().collect()}
+    closed = store.version().batches
+    due = sorted(day for day in days if f"sales of {day}" not in closed and (through is None or day <= through))
+    if due:
+        new = rows.where(F.col("booked_on").cast("string").isin(due))
+        store.commit(store.append("sales_ledger", new), batches={f"sales of {day}": 0 for day in due})
+    return store.read("sales_ledger")
+
+
 def panel(name: str, rows: DataFrame, measures: list[str], label: Column | None = None, detail: Column | None = None) -> DataFrame:
     """A panel in long form: a row for each of its rows and measures.
 

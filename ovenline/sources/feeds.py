@@ -131,10 +131,11 @@ def order_ingest(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
     return orders.select(*cols)
 
 
-def order_heads(feed: DataFrame) -> DataFrame:
+def order_heads(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
     """The orders table without lines and delivery point, for figures over many orders."""
     valid = decode_orders(feed, HEAD_FIELDS).where(F.col("reason").isNull())
-    first = F.min_by(F.struct("user_id", "ts", "price", "msg_offset"), F.struct("msg_time", "msg_offset")).alias("w")
+    columns = ["user_id", "ts", "price", "msg_offset"] + (["msg_time"] if with_arrival else [])
+    first = F.min_by(F.struct(*columns), F.struct("msg_time", "msg_offset")).alias("w")
     return valid.groupBy("id").agg(first).select("id", "w.*").withColumn("dt", F.to_date("ts"))
 
 
