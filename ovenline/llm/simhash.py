@@ -4,7 +4,7 @@ Two documents are linked if their 64-bit fingerprints differ in at most
 ``most_bits`` bits. The bits are laid out as a ring of segments. Whenever the
 differences stay within the limit, some segment begins a chain in which the
 first ``n`` segments together differ in no more than ``n / segments`` of the limit,
-for every ``n``. So only fingerprints that agree on such a first segment, but for
+for every ``n``. So only fingerprints that agree on the beginning of such a chain, but for
 the one bit its share allows, need to meet, and most that meet are dropped by the
 next link of the chain before the whole fingerprints are compared.
 
@@ -28,6 +28,8 @@ from ovenline.session import stored
 
 SEED = 42
 SMALL_RUN = 16
+#: Most bits of a fingerprint that a key may hold.
+KEY_BITS = 32
 
 
 def set_bits(hashes: np.ndarray) -> np.ndarray:
@@ -70,7 +72,11 @@ def hex_digits(value: Column) -> Column:
 
 
 class Ring:
-    """The segments of a 64-bit fingerprint and what chains of them may differ in."""
+    """The segments of a 64-bit fingerprint and what chains of them may differ in.
+
+    Fingerprints meet if the first ``chain`` segments of a chain agree, but for one bit of the last
+    if the budget allows it by then. Longer chains make larger keys and so fewer that meet.
+    """
 
     def __init__(self, most_bits: int, segments: int):
         if not most_bits < 2 * segments <= 128:
@@ -78,18 +84,26 @@ class Ring:
         cuts = [64 * i // segments for i in range(segments + 1)]
         self.masks = [(1 << end) - (1 << start) for start, end in zip(cuts, cuts[1:])]
         self.starts, self.most_bits, self.segments = cuts[:-1], most_bits, segments
-        self.one_bit = most_bits >= segments
+        longest = max(1, KEY_BITS * segments // 64)
+        allowing = (n for n in range(1, longest + 1) if most_bits * n >= segments)
+        self.chain = next(allowing, longest)
+        self.one_bit = most_bits * self.chain >= segments
 
     def keys(self) -> list[tuple[int, int, int]]:
-        """(key number, bits compared, shift) of each way in which first segments may meet."""
-        if not self.one_bit:
-            return [(start, mask, start) for start, mask in zip(self.starts, self.masks)]
-        return [
-            (bit, mask & ~(1 << bit), start)
-            for start, mask in zip(self.starts, self.masks)
-            for bit in range(64)
-            if mask >> bit & 1
-        ]
+        """(key number, rotation, bits compared after it) of each way in which chains may meet.
+
+        The number is the bit left out, or else the first bit of the chain's last segment.
+        """
+        found = []
+        for first, start in enumerate(self.starts):
+            links = [self.masks[(first + n) % self.segments] for n in range(self.chain)]
+            whole = (1 << sum(map(int.bit_count, links))) - 1
+            bits = [bit for bit in range(64) if links[-1] >> bit & 1]
+            if self.one_bit:
+                found += [(bit, start, whole & ~(1 << (bit - start) % 64)) for bit in bits]
+            else:
+                found.append((bits[0], start, whole))
+        return found
 
     def within(self, differences: np.ndarray, first: int) -> np.ndarray:
         """Positions of the differences whose chain from segment ``first`` stays in its budgets."""
@@ -121,15 +135,16 @@ def link_runs(keys: np.ndarray, prints: np.ndarray, ring: Ring) -> Iterator[tupl
     edges = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1, append=keys[-1:] + 1))
     sizes = np.diff(edges)
     small = np.repeat(sizes <= SMALL_RUN, sizes)
-    segment = np.searchsorted(ring.starts, keys >> 32, side="right") - 1
+    last = np.searchsorted(ring.starts, keys >> 32, side="right") - 1
+    segment = (last - ring.chain + 1) % ring.segments
     for lag in range(1, min(SMALL_RUN, len(keys))):
         pairs = np.flatnonzero(small[lag:] & (keys[lag:] == keys[:-lag]))
         if not len(pairs):
             break
         a, b, begins = prints[pairs], prints[pairs + lag], segment[pairs]
-        # Equal first segments meet under every bit; the first one is enough.
-        same = ((a ^ b) & np.array(ring.masks, np.uint64)[begins]) == 0
-        kept = ~same | ((keys[pairs] >> 32) == np.array(ring.starts)[begins])
+        # Chains that agree in every bit meet under each bit left out; the first one is enough.
+        same = ((a ^ b) & np.array(ring.masks, np.uint64)[last[pairs]]) == 0
+        kept = ~same | ((keys[pairs] >> 32) == np.array(ring.starts)[last[pairs]])
         a, b, begins = a[kept], b[kept], begins[kept]
         for first in range(ring.segments):
             own = np.flatnonzero(begins == first)
@@ -139,18 +154,19 @@ def link_runs(keys: np.ndarray, prints: np.ndarray, ring: Ring) -> Iterator[tupl
         yield from connecting_links(prints[edges[at] : edges[at + 1]], ring, int(segment[edges[at]]))
 
 
-def similar_fingerprints(prints: DataFrame, most_bits: int = 4, segments: int = 3) -> DataFrame:
+def similar_fingerprints(prints: DataFrame, most_bits: int = 4, segments: int = 5) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints (column ``print``) within ``most_bits`` bits."""
     ring = Ring(most_bits, segments)
     ways = F.array(*(
-        F.struct(F.lit(n << 32).cast("long").alias("n"), F.lit(mask - (mask >> 63 << 64)).cast("long").alias("mask"), F.lit(shift).alias("shift"))
-        for n, mask, shift in ring.keys()
+        F.struct(F.lit(n << 32).cast("long").alias("n"), F.lit(start).alias("start"), F.lit(bits).cast("long").alias("bits"))
+        for n, start, bits in ring.keys()
     ))
+    rotated = F.expr("shiftrightunsigned(print, w.start) | shiftleft(print, 64 - w.start)")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = (
-        prints.select("print", F.explode(ways).alias("w"))
-        .select(
-            F.col("w.n").bitwiseOR(F.expr("shiftrightunsigned(print & w.mask, w.shift)")).alias("key"), "print"
-        )
+        prints.repartition(tasks, "print")  # each row becomes dozens, so all tasks should take part
+        .select("print", F.explode(ways).alias("w"))
+        .select(F.col("w.n").bitwiseOR(rotated.bitwiseAND(F.col("w.bits"))).alias("key"), "print")
         .repartition("key")
         .sortWithinPartitions("key")
     )
@@ -198,7 +214,8 @@ def near_duplicates(
             "print", "item_id", F.coalesce("root", "print").alias("root")
         )
     )
-    named = rooted.groupBy("root").agg(F.min("item_id").alias("component_id"))
+    # Stored, so that the join can split the rows of a large component.
+    named = stored(rooted.groupBy("root").agg(F.min("item_id").alias("component_id")))
     components = stored(rooted.join(named, "root").select("print", "component_id"))
     return marked.join(components, "print").select(
         F.col("item_id").alias(id_column), hex_digits(F.col("print")).alias("fingerprint"), "component_id"

@@ -3,9 +3,10 @@
 Words first become symbols: insults, threats, targets (the people spoken to or
 of), negations and verbs of reported speech. Small transducers then rewrite the
 symbols of a clause, one after the other: an insult near a target becomes a
-direct one, a negated or reported one counts less, a threat counts with a target.
-They are composed into one machine, whose path weight is the clause's score, so
-a word is judged by the clause it stands in.
+direct one, a negated or reported one counts less, a threat counts if a target
+suffers it. They are composed into two machines: one reads the clause from its end and so knows
+the targets behind a word, the other then reads from its start. The weights of what
+they write add up to the clause's score, so a word is judged by the clause it stands in.
 
 The grammar's word lists for threats, targets, negations and speech are given.
 The insults are learned: they are the fewest word beginnings that together occur
@@ -30,14 +31,15 @@ from ovenline.llm.token_counts import Memo
 from ovenline.session import stored
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
-WORD = re.compile(r"[^\W\d_]+")
-OTHER, INSULT, THREAT, TARGET, NOT, SAID = ".itynq"
+WORD = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t\b)?")  # "isn't" is one word, "you're" two
+OTHER, INSULT, THREAT, TARGET, SUFFERER, NOT, SAID = ".ityonq"
 DIRECT, DENIED, REPORTED, MENACE = "dIrm"
 
 #: Word lists of the grammar in English, German, French and Spanish.
 THREATS = "kill hurt destroy beat strangle töten schlagen vernichten tuer frapper détruire matar golpear destruir"
-TARGETS = "you your they he she du ihr sie dich euch tu vous toi ils elle tú usted vosotros ellos ella"
-NEGATIONS = "not no never isn't aren't nicht kein keine nie pas jamais aucun nunca jamás ningún"
+TARGETS = "you your they he she du ihr sie tu vous toi ils elle tú usted vosotros ellos ella"
+SUFFERERS = "them him dich euch ihn te leur os les los las"
+NEGATIONS = "not no never nicht kein keine nie pas jamais aucun nunca jamás ningún"
 SPEECH = "said says called wrote quoted reported sagte nannte schrieb dit appelé écrit dijo llamó escribió"
 
 Machine = dict[tuple[object, str], tuple[object, str]]
@@ -52,6 +54,14 @@ class Transducer:
     def step(self, state: object, symbol: str) -> tuple[object, str]:
         return self.moves.get((state, symbol)) or (self.otherwise.get(state, state), symbol)
 
+    def write(self, symbols: Iterable[str]) -> list[str]:
+        """What becomes of a clause."""
+        state, written = self.start, []
+        for symbol in symbols:
+            state, symbol = self.step(state, symbol)
+            written.append(symbol)
+        return written
+
     def then(self, other: Transducer) -> Transducer:
         """The composition: the other transducer reads what this one writes."""
         return Composed(self, other)
@@ -84,11 +94,20 @@ def after(trigger: str, rewrites: dict[str, str]) -> Transducer:
     return Transducer(0, moves, {})
 
 
-def grammar() -> Transducer:
+def from_the_end() -> Transducer:
+    """Reads a clause backwards: whoever stands behind a threat suffers it."""
+    hit = {INSULT: DIRECT, THREAT: MENACE}
+    return near(TARGET, hit, 2).then(near(SUFFERER, hit, 2))
+
+
+def from_the_start() -> Transducer:
+    """Reads what the first machine wrote; only an object stands before the threat that it suffers."""
+    weaker = lambda symbol: {INSULT: symbol, DIRECT: symbol, THREAT: OTHER, MENACE: OTHER}
     return (
-        near(NOT, {INSULT: DENIED, THREAT: OTHER}, 2)
-        .then(after(SAID, {INSULT: REPORTED, THREAT: OTHER}))
-        .then(near(TARGET, {INSULT: DIRECT, THREAT: MENACE}, 3))
+        near(NOT, weaker(DENIED), 2)
+        .then(after(SAID, weaker(REPORTED)))
+        .then(near(TARGET, {INSULT: DIRECT}, 3))
+        .then(near(SUFFERER, {INSULT: DIRECT, THREAT: MENACE}, 3))
     )
 
 
@@ -108,7 +127,7 @@ class ToxicityModel:
     curve: tuple[float, ...] = (-3.0, 2.0, 2.0)
     classes: dict[str, str] = field(default_factory=lambda: {
         word: symbol
-        for words, symbol in ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NOT), (SPEECH, SAID))
+        for words, symbol in ((THREATS, THREAT), (TARGETS, TARGET), (SUFFERERS, SUFFERER), (NEGATIONS, NOT), (SPEECH, SAID))
         for word in words.split()
     })
 
@@ -116,22 +135,24 @@ class ToxicityModel:
         return {name: self.__dict__[name] for name in ("insults", "curve", "classes")}
 
     @cached_property
-    def machine(self) -> Transducer:
-        return grammar()
+    def machines(self) -> tuple[Transducer, Transducer]:
+        return from_the_end(), from_the_start()
 
     @cached_property
     def strengths(self) -> Memo:
         """Weight of the insult that a word is, 0 for other words."""
         return Memo(lambda word: max((self.insults.get(start, 0.0) for start in beginnings(word)), default=0.0))
 
+    def symbol(self, word: str) -> str:
+        if self.strengths[word]:
+            return INSULT
+        return NOT if word.endswith(("'t", "’t")) else self.classes.get(word, OTHER)
+
     def clause_score(self, words: list[str]) -> float:
-        state, score = self.machine.start, 0.0
-        for word in words:
-            strength = self.strengths[word]
-            symbol = INSULT if strength else self.classes.get(word, OTHER)
-            state, written = self.machine.step(state, symbol)
-            score += WEIGHTS.get(written, 0.0) * (strength or 1.0)
-        return score
+        backwards, forwards = self.machines
+        symbols = backwards.write(map(self.symbol, reversed(words)))
+        written = forwards.write(reversed(symbols))
+        return sum(WEIGHTS[symbol] * (self.strengths[word] or 1.0) for word, symbol in zip(words, written) if symbol in WEIGHTS)
 
     def features(self, text: str) -> tuple[float, float]:
         """Largest clause score and the sum over all clauses, both on a log scale."""

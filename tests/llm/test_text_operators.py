@@ -29,10 +29,10 @@ from ovenline.llm.language import language, train_languages
 from ovenline.llm.packing import WordIds, pack_documents, plan, word_ids
 from ovenline.llm.pieces import PieceCoder, decode_pieces, encode_checked, encode_pieces
 from ovenline.llm.queries import fold, judge_documents
-from ovenline.llm.simhash import drop_near_duplicates, near_duplicates
+from ovenline.llm.simhash import Ring, drop_near_duplicates, near_duplicates, similar_fingerprints
 from ovenline.llm.texts import tokenizer_file
 from ovenline.llm.token_counts import PrefixCounter
-from ovenline.llm.toxicity import ToxicityModel, toxicity, train_toxicity
+from ovenline.llm.toxicity import WORD, Composed, ToxicityModel, from_the_end, from_the_start, toxicity, train_toxicity
 from ovenline.session import work_dir
 from ovenline.sources.tables import read_table
 
@@ -315,6 +315,19 @@ def test_long_texts_bundle_like_short_ones(monkeypatch):
         assert (language_module.whole_text_vectors(texts, 64, 3) == whole).all()
 
 
+@pytest.mark.parametrize("most_bits, segments, chain", [(4, 5, 2), (4, 3, 1), (1, 5, 2), (0, 5, 2), (6, 7, 2)])
+def test_every_chain_finds_all_similar_fingerprints(spark, most_bits, segments, chain):
+    rng = random.Random(most_bits)
+    prints = {rng.getrandbits(64) for _ in range(200)}
+    for value in list(prints):
+        for _ in range(3):
+            prints.add(value ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, most_bits + 1))))
+    assert Ring(most_bits, segments).chain == chain
+    frame = spark.createDataFrame([(value - (value >> 63 << 64),) for value in prints], "print long")
+    found = {frozenset((row["a"] % 2**64, row["b"] % 2**64)) for row in similar_fingerprints(frame, most_bits, segments).collect()}
+    assert found == {frozenset((a, b)) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= most_bits}
+
+
 def test_toxicity_learns_insults_and_judges_clauses(spark):
     rng = random.Random(4)
     rows = []
@@ -330,6 +343,30 @@ def test_toxicity_learns_insults_and_judges_clauses(spark):
     assert direct > plain > denied == reported > 0
 
 
+def test_threats_need_someone_to_suffer_them():
+    """Scores of made-up clauses: targets on both sides, contractions, negation and speech."""
+    model = ToxicityModel({"zorg": 1.0})
+    score = lambda text: model.clause_score(WORD.findall(text))
+    menaces = "i will kill you", "ich werde dich töten", "je vais te tuer", "they hurt him"
+    assert {score(text) for text in menaces} == {score("you are a zorg")} == {score("zorg that you are")}
+    assert score("you kill it") < 0.2 and score("we don't hurt you") == score("he said i will kill you") == 0
+    assert score("he isn't a zorg") == score("he isn’t a zorg") == score("she said you are a zorg") < score("a zorg")
+
+
+def test_composed_machine_equals_its_parts():
+    rng = random.Random(8)
+
+    def parts(machine):
+        return [*parts(machine.first), *parts(machine.second)] if isinstance(machine, Composed) else [machine]
+
+    for machine in (from_the_end(), from_the_start()):
+        for _ in range(500):
+            clause = expected = rng.choices(".ityonqdm", k=rng.randint(0, 12))
+            for part in parts(machine):
+                expected = part.write(expected)
+            assert machine.write(clause) == list(expected)
+
+
 def test_tokenizer_folder_is_given_by_the_environment():
     assert tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
     assert tokenizer_file("x", "/y") == "/y/x"
