@@ -27,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.llm.exact import digest_groups, text_digest
+from ovenline.llm.exact import digest_columns, digest_groups, text_digest
 from ovenline.session import stored
 
 CHUNK = 1 << 20
@@ -43,19 +43,16 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
 
 def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Add payload size, digest and ``refers_to``, the smallest id with the same payload if that is another."""
-    sized = pages.select(
-        F.col("record_id").alias("item_id"),
-        text_digest(F.col("payload")).alias("payload_digest"),
-        F.octet_length(F.coalesce("payload", F.lit(""))).cast("long").alias("payload_bytes"),
-    )
-    large = sized.where(F.col("payload_bytes") >= least_bytes).withColumnRenamed("payload_digest", "digest")
+    large = pages.select(F.col("record_id").alias("item_id"), *digest_columns(F.col("payload"))).where(F.col("size") >= least_bytes)
     copies = digest_groups(large, keep_largest=False).where("keep_id < item_id")
-    revisits = copies.select(F.col("item_id").alias("record_id"), F.col("keep_id").alias("refers_to")).distinct()
-    return pages.join(revisits, "record_id", "left").select(
-        "record_id", "uri", "payload", "refers_to",
-        text_digest(F.col("payload")).alias("payload_digest"),
+    revisits = copies.select(
+        F.col("item_id").alias("record_id"), F.lower(F.hex("digest")).alias("payload_digest"), F.col("keep_id").alias("refers_to")
+    ).distinct()
+    described = pages.select(
+        "record_id", "uri", "payload", text_digest(F.col("payload")).alias("payload_digest"),
         F.octet_length(F.coalesce("payload", F.lit(""))).cast("long").alias("payload_bytes"),
     )
+    return described.join(revisits, ["record_id", "payload_digest"], "left")
 
 
 def in_chunks(records: DataFrame, chunk: int) -> DataFrame:

@@ -34,6 +34,12 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
+def digest_columns(text: Column) -> list[Column]:
+    """What ``digest_groups`` compares of a text: its digest, its bytes and a second hash; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.unhex(text_digest(text)).alias("digest"), F.octet_length(text).alias("size"), F.xxhash64(text).alias("check")]
+
+
 def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge neighbouring rows with equal run and digest: the first stays, with the copies of all."""
     open_row = None  # of a group that the next batch may continue
@@ -88,11 +94,7 @@ def exact_duplicates(
     Null texts equal the empty text. Ties cannot arise between different ids;
     rows repeating the kept id are all marked as kept.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    items = docs.select(
-        F.col(id_column).alias("item_id"), F.unhex(text_digest(text)).alias("digest"),
-        F.octet_length(text).alias("size"), F.xxhash64(text).alias("check"),
-    )
+    items = docs.select(F.col(id_column).alias("item_id"), *digest_columns(F.col(text_column)))
     return digest_groups(items, keep_largest).select(
         F.col("item_id").alias(id_column),
         "keep_id",

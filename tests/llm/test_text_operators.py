@@ -206,6 +206,14 @@ def test_archives_give_back_every_payload(spark):
         assert number == 2 or b"".join(own.chunk) == plain
 
 
+def test_archives_keep_each_payload_of_a_repeated_id(spark):
+    same, other = "same page " * 20, "other page " * 20
+    pages = spark.createDataFrame([(1, "x", same), (2, "x", same), (2, "x", other)], "record_id long, uri string, payload string")
+    chunks = read_archives(write_archives(pages, work_dir(spark, "archives"))).collect()
+    found = sorted((row.record_id, row.record_type, row.refers_to or "", bytes(row.chunk).decode()) for row in chunks)
+    assert found == [("1", "response", "", same), ("2", "response", "", other), ("2", "revisit", "1", "")]
+
+
 def test_quality_keeps_prose_and_rejects_repetition_and_noise(spark):
     rng = random.Random(1)
     prose = " ".join("".join(rng.choice("eeeaaoinsrhldt") for _ in range(rng.randint(1, 9))) for _ in range(400))
