@@ -1,13 +1,14 @@
 """From raw documents to packed training windows.
 
 Toxic documents go first, then those in no known language, exact copies and
-near copies; what is left is packed. Every stage works on all rows that the one
+near copies; what is left is packed, each language into windows of its own. Every stage works on all rows that the one
 before kept and writes its result, so a failed run can go on from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ovenline.llm.exact import drop_exact_duplicates
 from ovenline.llm.language import language
@@ -26,8 +27,13 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents, however short, with letters in the script of one of the languages in ``sf_dir``."""
-    return docs.where(language(language_model(spark, sf_dir))("text")["known_script"])
+    """Documents, however short, with letters in the script of one of the languages in ``sf_dir``.
+
+    ``text_lang`` names the language that each text is in.
+    """
+    # Out of a generator, so that the filter does not find every language a second time.
+    found = docs.withColumn("found", F.explode(F.array(language(language_model(spark, sf_dir))("text"))))
+    return found.where("found.known_script").select(*docs.columns, F.col("found.lang").alias("text_lang"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +47,8 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the documents in windows of 4096, one row per piece."""
-    return packed_pieces(docs)
+    """Token ids of the documents in windows of 4096 that hold one language each, one row per piece."""
+    return packed_pieces(docs, group_column="text_lang")
 
 
 STAGES = [

@@ -206,9 +206,12 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_tokens: int = 4_000_000,
+    group_column: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document: where it is cut, its ids and where it lies in which sequence.
 
+    With ``group_column``, no sequence holds documents that differ in it.
+
     ``encoder`` turns texts into little-endian 32-bit ids; ``end_id`` closes each
     document, so a null or empty text takes one token. Repeated rows are packed
     each on its own. Sequence numbers are unique over all tasks.
@@ -220,7 +223,7 @@ def pack_documents(
         sequence = TaskContext.get().partitionId() << 40
         names: list[pa.Array] = []
         block: list[bytes] = []
-        size = 0
+        size, group = 0, None
 
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal sequence, names, block, size
@@ -233,8 +236,12 @@ def pack_documents(
 
         for batch in batches:
             start = 0
+            groups = batch.column(2).to_pylist()
             for texts in slices(batch.column(1)):
                 for at, ids in enumerate(encoder(texts), start):
+                    if groups[at] != group:
+                        yield from flush()
+                        group = groups[at]
                     names.append(batch.column(0).slice(at, 1))
                     block.append(ids + end)
                     size += len(block[-1]) // ID_BYTES
@@ -246,4 +253,6 @@ def pack_documents(
     schema = (
         f"`{id_column}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
-    return docs.select(id_column, F.col(text_column)).mapInArrow(pack, schema)
+    group = F.lit(None) if group_column is None else F.col(group_column)
+    rows = docs.select(id_column, F.col(text_column), group.cast("string").alias("group"))
+    return (rows if group_column is None else rows.sortWithinPartitions("group")).mapInArrow(pack, schema)

@@ -124,10 +124,12 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def packed_pieces(docs: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
-    """Pack documents into windows; the ids of each piece come with their checksum."""
+def packed_pieces(
+    docs: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: str | None = None, group_column: str | None = None
+) -> DataFrame:
+    """Pack documents into windows, of one group each if a column is given; the ids of each piece come with their checksum."""
     definition = Path(tokenizer or tokenizer_file("word_bpe_49k.json")).read_text()
-    packed = pack_documents(docs, lambda texts: word_ids(definition)(texts), end_id, window)
+    packed = pack_documents(docs, lambda texts: word_ids(definition)(texts), end_id, window, group_column=group_column)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 

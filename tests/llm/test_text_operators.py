@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, pack
 from ovenline.llm import language as language_module
 from ovenline.llm.archives import read_archives, write_archives
 from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
@@ -297,6 +297,18 @@ def test_short_texts_stay_and_unknown_scripts_go(spark, sf001):
     assert {row["text"] for row in kept.collect()} == set(known)
 
 
+def test_windows_hold_one_language_each(spark, sf001):
+    docs = read_table(spark, sf001, "documents").limit(400)
+    found = keep_known_languages(spark, docs, sf001).cache()
+    languages = {row["doc_id"]: row["text_lang"] for row in found.collect()}
+    windows = {}
+    for row in pack(spark, found, sf001).collect():
+        windows.setdefault(row["sequence_id"], set()).add(languages.pop(row["doc_id"], None) if row["start"] == 0 else None)
+    assert not languages
+    assert len({name for names in windows.values() for name in names if name}) > 1
+    assert all(len(names - {None}) <= 1 for names in windows.values())
+
+
 def test_letters_of_other_scripts_get_the_nearest_language(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat", "en"), ("die katze", "de")] * 20)]
     model = train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
