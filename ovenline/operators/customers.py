@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenline.operators.dashboard import email_key, revenue
+from ovenline.session import stored
 
+#: Pairs of products that fit into every task, at about 60 bytes each.
+MOST_BROADCAST_PAIRS = 1_000_000
 PROFILE = ["first_name", "last_name", "residence", "lat", "lon"]
 
 
@@ -52,12 +55,16 @@ def recommend_products(purchases: DataFrame, pairs: DataFrame, on_sale: DataFram
     """
     one = pairs.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id"), "orders_together")
     other = pairs.select(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id"), "orders_together")
-    scores = (
-        purchases.select("user_id", F.col("product_id").alias("bought")).join(one.unionAll(other), "bought")
-        .groupBy("user_id", "product_id").agg(F.sum("orders_together").alias("score"))
-    )
     names = on_sale.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    candidates = scores.join(purchases, ["user_id", "product_id"], "left_anti").join(names, "product_id")
+    partners = stored(one.unionAll(other).join(names, "product_id"))
+    if partners.count() <= MOST_BROADCAST_PAIRS:
+        partners = F.broadcast(partners)
+    # With the partners at hand a user's rows stay in one task, so their many pairs are summed up without a shuffle.
+    baskets = purchases.groupBy("user_id").agg(F.collect_set("product_id").alias("basket"))
+    pairs_of_users = baskets.select("user_id", "basket", F.explode("basket").alias("bought")).join(partners, "bought")
+    candidates = pairs_of_users.where(~F.array_contains("basket", F.col("product_id"))).groupBy(
+        "user_id", "product_id", "product_name"
+    ).agg(F.sum("orders_together").alias("score"))
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", "product_id", "product_name", "score")
