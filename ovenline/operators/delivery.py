@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenline.functions.geo import DELIVERY_AREA, SHOP_LAT, SHOP_LON, great_circle_legs, point_on_leg, strictly_inside, vincenty_m
+from ovenline.session import stored
 
 
 def departures(history: DataFrame) -> DataFrame:
@@ -34,9 +35,11 @@ def route_points(eta: DataFrame, origin=(SHOP_LAT, SHOP_LON), step_s: float = 1.
     steps of travel.
 
     Every trip expands to hundreds or thousands of rows, so the (small) trip
-    table is first spread by id over a fixed number of partitions, which
-    adaptive execution does not merge back, and the expansion runs in
-    parallel instead of in the few tasks the trip table would otherwise get.
+    table is first spread over a fixed number of partitions, which adaptive
+    execution does not merge back, and the expansion runs in parallel instead
+    of in the few tasks the trip table would otherwise get. Trips to the same
+    place pass the same points; they follow one another, so that stored
+    points compress well, and a place with many trips still gets several tasks.
     """
     trips = eta.where(F.col("departure").isNotNull() & F.col("distance_m").isNotNull())
     n = F.floor(F.col("travel_s") / F.lit(step_s)).cast("int")
@@ -45,7 +48,9 @@ def route_points(eta: DataFrame, origin=(SHOP_LAT, SHOP_LON), step_s: float = 1.
     trips = trips.select(
         "id", F.unix_micros("departure").alias("_dep_us"), "dest_lat", "dest_lon", n.alias("n"),
         *[c.alias(k) for k, c in legs.items()],
-    ).repartition(parts, "id")
+    )
+    place = ["dest_lat", "dest_lon", "id"]
+    trips = stored(trips).repartitionByRange(parts, *place).sortWithinPartitions(*place)
     pts = trips.select("*", F.explode(F.sequence(F.lit(0), F.col("n") + 1)).alias("seq"))
     frac = F.col("seq") / (F.col("n") + 1)
     lat, lon = point_on_leg(frac, F.lit(origin[0]), F.lit(origin[1]))

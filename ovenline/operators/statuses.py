@@ -21,17 +21,19 @@ def join_order_statuses(orders: DataFrame, versions: DataFrame, within=JOIN_WIND
     """Status versions whose order exists and lies within ``within`` of the status time, bounds included.
 
     Both sides are shuffled once on the order id; the window that marks the
-    current row reuses that partitioning.
+    current row reuses that partitioning. Of customer, items and price, the result has those that ``orders`` has.
     """
     w = to_timedelta(within)
-    o = orders.select(F.col("id").alias("_oid"), "user_id", "items", "price", F.col("ts").alias("_order_ts"))
+    facts = [name for name in ("user_id", "items", "price") if name in orders.columns]
+    o = orders.select(F.col("id").alias("_oid"), *facts, F.col("ts").alias("_order_ts"))
     cond = (
         (versions["id"] == o["_oid"])
         & (versions["ts"] >= o["_order_ts"] - F.lit(w))
         & (versions["ts"] <= o["_order_ts"] + F.lit(w))
     )
     joined = versions.join(o, cond, "inner")
-    return joined.select("id", "user_id", "status", "items", "price", "ts", "seq", F.to_date("ts").alias("dt"))
+    columns = [name for name in HISTORY_COLUMNS if name in joined.columns]
+    return joined.select(*columns, F.to_date("ts").alias("dt"))
 
 
 def orders_enriched_upsert(orders: DataFrame, status_feed: DataFrame) -> DataFrame:
