@@ -36,6 +36,18 @@ def test_compaction_keeps_every_row(spark, request, scratch, folder):
     assert (again["files_before"] == again["files_after"]).all() and store.version().number == number
 
 
+def test_compaction_moves_no_rows_between_tasks(spark, scratch, monkeypatch):
+    """So a task's memory does not grow with the day that it merges."""
+    store = TableStore(spark, new_root(scratch), {"days": "n long, dt string"}, {"days": "dt"})
+    rows = spark.range(0, 40, 1, 4).selectExpr("id AS n", "IF(id % 2 = 0, NULL, 'a/b') AS dt")
+    store.commit(store.append("days", rows))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "repartition", lambda *_: pytest.fail("rows were shuffled"))
+        report = store.compact().collect()
+    assert [(row["files_before"], row["files_after"]) for row in report] == [(4, 1), (4, 1)]
+    assert_same_rows(store.read("days").toPandas(), rows.toPandas())
+
+
 def test_a_stop_before_the_commit_changes_nothing(spark, scratch, monkeypatch):
     store = TableStore(spark, new_root(scratch), {"days": "n long, dt string"}, {"days": "dt"})
     rows = spark.range(40).selectExpr("id AS n", "string(id % 2) AS dt")
