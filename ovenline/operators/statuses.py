@@ -17,14 +17,15 @@ JOIN_WINDOW = dt.timedelta(hours=2)
 HISTORY_COLUMNS = ["id", "user_id", "status", "items", "price", "ts", "seq", "dt", "is_current"]
 
 
-def join_order_statuses(orders: DataFrame, versions: DataFrame, within=JOIN_WINDOW) -> DataFrame:
+def join_order_statuses(orders: DataFrame, versions: DataFrame, within=JOIN_WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Status versions whose order exists and lies within ``within`` of the status time, bounds included.
 
     Both sides are shuffled once on the order id; the window that marks the
     current row reuses that partitioning. Of customer, items and price, the result has those that ``orders`` has.
+    ``keep`` names further columns of either side.
     """
     w = to_timedelta(within)
-    facts = [name for name in ("user_id", "items", "price") if name in orders.columns]
+    facts = [name for name in ("user_id", "items", "price", *keep) if name in orders.columns]
     o = orders.select(F.col("id").alias("_oid"), *facts, F.col("ts").alias("_order_ts"))
     cond = (
         (versions["id"] == o["_oid"])
@@ -33,7 +34,7 @@ def join_order_statuses(orders: DataFrame, versions: DataFrame, within=JOIN_WIND
     )
     joined = versions.join(o, cond, "inner")
     columns = [name for name in HISTORY_COLUMNS if name in joined.columns]
-    return joined.select(*columns, F.to_date("ts").alias("dt"))
+    return joined.select(*columns, F.to_date("ts").alias("dt"), *keep)
 
 
 def orders_enriched_upsert(orders: DataFrame, status_feed: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenline.operators.statuses import HISTORY_COLUMNS, JOIN_WINDOW, join_order_statuses
 from ovenline.operators.tables import latest_by_key
-from ovenline.sources.feeds import ITEM_TYPE, decode_orders, status_versions
+from ovenline.sources.feeds import ITEM_TYPE, decode_orders, decode_statuses
 from ovenline.sources.table_store import TableStore
 
 BUCKETS = 16
@@ -52,8 +52,11 @@ def merge_orders(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def merge_statuses(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Every status version with its lowest offset; ``fresh`` where the batch brought that."""
-    both = known.withColumn("fresh", F.lit(False)).unionByName(arrived.withColumn("fresh", F.lit(True)))
+    """Every status version with its lowest offset; ``fresh`` where the batch brought that.
+
+    Rows are dealt by order alone, as the join with the orders needs them.
+    """
+    both = known.withColumn("fresh", F.lit(False)).unionByName(arrived.withColumn("fresh", F.lit(True))).repartition("id")
     first = F.min(F.struct("seq", "fresh")).alias("first")
     return both.groupBy("id", "bucket", "status", "ts").agg(first).select("id", "bucket", "status", "ts", "first.*")
 
@@ -72,7 +75,9 @@ class StatusBatchWriter:
         orders = decode_orders(batch.where("topic = 'orders'")).where("reason IS NULL").select(
             "id", "user_id", "ts", "price", "items", "msg_time", "msg_offset", bucket_of(F.col("id"))
         ).persist()
-        statuses = status_versions(batch.where("topic = 'statuses'")).withColumn("bucket", bucket_of(F.col("id"))).persist()
+        statuses = decode_statuses(batch.where("topic = 'statuses'")).where("reason IS NULL").select(
+            "id", "status", "ts", F.col("msg_offset").alias("seq"), bucket_of(F.col("id"))
+        ).persist()
         try:
             touched = [row["bucket"] for row in orders.select("bucket").union(statuses.select("bucket")).distinct().collect()]
             if touched:
@@ -85,12 +90,11 @@ class StatusBatchWriter:
         store = self.store
         known_orders = merge_orders(store.read("known_orders", touched, now), orders).persist()
         known_statuses = merge_statuses(store.read("known_statuses", touched, now), statuses).persist()
-        joined = join_order_statuses(
-            known_orders.drop("bucket"), known_statuses.drop("bucket", "fresh"), self.within
-        )
-        new_orders = known_orders.where("fresh").select("id", F.lit(True).alias("new_order"))
-        new_statuses = known_statuses.where("fresh").select("id", "status", "ts", F.lit(True).alias("new_status"))
-        marked = joined.join(new_orders, "id", "left").join(new_statuses, ["id", "status", "ts"], "left").persist()
+        marked = join_order_statuses(
+            known_orders.drop("bucket").withColumnRenamed("fresh", "new_order"),
+            known_statuses.drop("bucket").withColumnRenamed("fresh", "new_status"),
+            self.within, keep=("new_order", "new_status"),
+        ).persist()
         try:
             news = marked.where("new_order OR new_status").withColumn("revision", F.lit(batch_id).cast("long"))
             current = latest_by_key(marked.select("id", "user_id", "status", "price", "ts", "seq"), ["id"], ["ts", "seq"])
@@ -133,7 +137,10 @@ def read_status_history(spark: SparkSession, root: str) -> DataFrame:
     """
     store = status_store(spark, root)
     now = store.version()
-    rows = latest_by_key(store.read("status_history", version=now), ["id", "status", "ts"], ["revision"])
-    current = store.read("current_orders", version=now).select("id", "ts", "seq", F.lit(True).alias("is_current"))
-    flagged = rows.join(current, ["id", "ts", "seq"], "left")
-    return flagged.withColumn("is_current", F.coalesce("is_current", F.lit(False))).select(*HISTORY_COLUMNS)
+    # Dealt by order once, the rows lie right for both the versions and the join.
+    rows = store.read("status_history", version=now).repartition("id")
+    newest = F.max("revision").over(Window.partitionBy("id", "status", "ts"))
+    rows = rows.withColumn("newest", newest).where("revision = newest")
+    current = store.read("current_orders", version=now).select("id", F.struct("ts", "seq").alias("latest"))
+    is_current = F.coalesce(F.struct("ts", "seq") == F.col("latest"), F.lit(False))
+    return rows.join(current, "id", "left").withColumn("is_current", is_current).select(*HISTORY_COLUMNS)

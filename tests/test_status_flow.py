@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from ovenline.operators.statuses import HISTORY_COLUMNS, current_order_state, orders_enriched_upsert
+from ovenline.plans import streams
 from ovenline.sources.feeds import order_ingest
 from ovenline.sources.tables import read_table
 from ovenline.streaming import status_flow
@@ -83,3 +84,15 @@ def test_late_statuses_and_differing_copies(spark, scratch):
     topics.check()
     current = status_flow.read_current_orders(spark, topics.root).first()
     assert (current["status"], float(current["price"]), current["seq"]) == ("DELIVERED", 10.0, 0)
+
+
+def test_history_is_dealt_out_once_when_read(spark, sf0001, scratch):
+    """The rows carry whole orders, so each further shuffle moves the largest table again."""
+    root = streams.run_status_flow(spark, sf0001, f"{scratch}/dealt-{uuid.uuid4().hex[:8]}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        plan = status_flow.read_status_history(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2  # the history and the current orders
