@@ -37,11 +37,25 @@ def join_order_statuses(orders: DataFrame, versions: DataFrame, within=JOIN_WIND
     return joined.select(*columns, F.to_date("ts").alias("dt"), *keep)
 
 
+def mark_current(history: DataFrame) -> DataFrame:
+    """Add ``is_current``, true on the latest version of each order."""
+    w = Window.partitionBy("id").orderBy(F.col("ts").desc(), F.col("seq").desc())
+    return history.withColumn("is_current", F.row_number().over(w) == 1)
+
+
 def orders_enriched_upsert(orders: DataFrame, status_feed: DataFrame) -> DataFrame:
     """Every status version joined to its order, with ``is_current`` on the latest per order."""
-    hist = join_order_statuses(orders, status_versions(status_feed))
-    w = Window.partitionBy("id").orderBy(F.col("ts").desc(), F.col("seq").desc())
-    return hist.withColumn("is_current", F.row_number().over(w) == 1).select(*HISTORY_COLUMNS)
+    return mark_current(join_order_statuses(orders, status_versions(status_feed))).select(*HISTORY_COLUMNS)
+
+
+def stored_orders_enriched(orders: DataFrame, status_feed: DataFrame) -> DataFrame:
+    """The same rows as :func:`orders_enriched_upsert` from orders that are cheap to read twice.
+
+    Versions are sorted before they get the customer and lines of their order, so
+    no task sorts a copy of the order for each of its versions.
+    """
+    marked = mark_current(join_order_statuses(orders.select("id", "ts"), status_versions(status_feed)))
+    return marked.join(orders.select("id", "user_id", "items", "price"), "id").select(*HISTORY_COLUMNS)
 
 
 def enriched_orders_json(history: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def load_serving_tables(spark: SparkSession, data_dir: str, root: str, tables=DA
     sources = {
         "orders": lambda: orders,
         "order_items_enriched": lambda: order_items_enrich(orders, inputs.versions(spark, data_dir)),
-        "orders_enriched": lambda: statuses.orders_enriched_upsert(orders, read_table(spark, data_dir, "status_feed")),
+        "orders_enriched": lambda: statuses.stored_orders_enriched(orders, read_table(spark, data_dir, "status_feed")),
         "deliveryStatuses": lambda: delivery_status_upsert(read_table(spark, data_dir, "position_feed")),
         "order_quarantine": lambda: order_quarantine(read_table(spark, data_dir, "order_feed")),
     }

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
+from ovenline.operators import statuses
 from ovenline.plans import jobs, serving
 from ovenline.sources.table_store import TableStore
+from ovenline.sources.tables import read_table
 
 
 def new_root(scratch: str) -> str:
@@ -82,6 +84,15 @@ def test_recovered_orders_move_once(spark, request, scratch, folder):
     assert serving.replay_quarantined_orders(spark, data_dir, root).isEmpty()
 
 
+def test_status_versions_are_sorted_without_their_orders(spark, sf0001, monkeypatch):
+    sorted_columns, mark = [], statuses.mark_current
+    monkeypatch.setattr(statuses, "mark_current", lambda rows: sorted_columns.append(rows.columns) or mark(rows))
+    orders, feed = jobs.order_ingest(spark, sf0001), read_table(spark, sf0001, "status_feed")
+    found = statuses.stored_orders_enriched(orders, feed)
+    assert "items" not in sorted_columns[0]
+    assert_same_rows(found.toPandas(), statuses.orders_enriched_upsert(orders, feed).toPandas())
+
+
 def test_a_later_refresh_builds_nothing(spark, sf0001, scratch):
     root = new_root(scratch)
     serving.dashboard_refresh(spark, sf0001, root=root).collect()
