@@ -8,6 +8,8 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +94,14 @@ def published_order_lines(spark: SparkSession, data_dir: str, root: str | None =
 def order_flow_restartable(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole order flow: ingest, line enrichment, complete orders, windows and the status join.
 
+    The two streams run side by side; if one fails, the other still ends before the error is raised.
     Returns one row per stored output with its row count.
     """
     root = root or work_dir(spark, "order-flow")
-    run_order_flow(spark, data_dir, root)
-    run_status_flow(spark, data_dir, root)
+    with ThreadPoolExecutor() as pool:
+        flows = [pool.submit(run, spark, data_dir, root) for run in (run_order_flow, run_status_flow)]
+    for flow in flows:
+        flow.result()
     outputs = {
         "orders": order_flow.read_orders(spark, root),
         "complete_orders": order_flow.read_complete_orders(spark, root),

@@ -128,7 +128,8 @@ class OrderBatchWriter:
         spark, p = self.spark, self.paths
         prior = read_batches(spark, p.stream_max, MAX_SCHEMA, before=batch_id)
         prior_max = prior.agg(F.unix_micros(F.max("max_ts"))).first()[0] if prior is not None else None
-        timed = stream_time(orders, ["msg_time", "msg_offset"], prior_max=prior_max).persist()
+        arrivals = orders.select("id", "ts", "price", "msg_offset", "msg_time")
+        timed = stream_time(arrivals, ["msg_time", "msg_offset"], prior_max=prior_max).persist()
         try:
             d = window_drops(timed, self.size, self.hop, self.grace)
             counted = d.where(F.col("_lo") <= F.col("_hi"))

@@ -44,11 +44,14 @@ def bucket_of(order_id: Column) -> Column:
 
 
 def merge_orders(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earliest arrival of every order; ``fresh`` where that is a new one."""
+    """The earliest arrival of every order; ``fresh`` where that is a new one.
+
+    Rows are dealt by order alone, as the join with the statuses needs them.
+    """
     both = known.withColumn("fresh", F.lit(False)).unionByName(arrived.withColumn("fresh", F.lit(True)))
-    rest = [name for name in both.columns if name not in ("id", "bucket")]
+    rest = [name for name in both.columns if name != "id"]
     first = F.min_by(F.struct(*rest), F.struct("msg_time", "msg_offset", "fresh")).alias("first")
-    return both.groupBy("id", "bucket").agg(first).select("id", "bucket", "first.*")
+    return both.groupBy("id").agg(first).select("id", "first.*")
 
 
 def merge_statuses(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -90,11 +93,12 @@ class StatusBatchWriter:
         store = self.store
         known_orders = merge_orders(store.read("known_orders", touched, now), orders).persist()
         known_statuses = merge_statuses(store.read("known_statuses", touched, now), statuses).persist()
+        # Joined anew for each table: both sides lie by order already, and stored rows would repeat an order for each status.
         marked = join_order_statuses(
             known_orders.drop("bucket").withColumnRenamed("fresh", "new_order"),
             known_statuses.drop("bucket").withColumnRenamed("fresh", "new_status"),
             self.within, keep=("new_order", "new_status"),
-        ).persist()
+        )
         try:
             news = marked.where("new_order OR new_status").withColumn("revision", F.lit(batch_id).cast("long"))
             current = latest_by_key(marked.select("id", "user_id", "status", "price", "ts", "seq"), ["id"], ["ts", "seq"])
@@ -105,8 +109,8 @@ class StatusBatchWriter:
                 store.replace("known_statuses", self.spread(known_statuses), touched, now),
             ]
         finally:
-            for frame in (known_orders, known_statuses, marked):
-                frame.unpersist()
+            known_orders.unpersist()
+            known_statuses.unpersist()
 
     @staticmethod
     def spread(rows: DataFrame) -> DataFrame:

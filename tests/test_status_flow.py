@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
-from ovenline.operators.statuses import HISTORY_COLUMNS, current_order_state, orders_enriched_upsert
+from ovenline.operators.statuses import HISTORY_COLUMNS, current_order_state, join_order_statuses, orders_enriched_upsert
 from ovenline.plans import streams
 from ovenline.sources.feeds import order_ingest
 from ovenline.sources.tables import read_table
@@ -96,3 +96,22 @@ def test_history_is_dealt_out_once_when_read(spark, sf0001, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning") == 2  # the history and the current orders
+
+
+def test_orders_and_statuses_are_dealt_out_once_each(spark):
+    """Both are dealt by order, so joining them moves neither again."""
+    orders = spark.range(3).selectExpr(
+        "string(id) id", "id user_id", "timestamp_seconds(id) ts", "array(id) items", "timestamp_seconds(id) msg_time", "id msg_offset", "0 bucket"
+    )
+    statuses = spark.range(3).selectExpr("string(id) id", "'DELIVERED' status", "timestamp_seconds(id) ts", "id seq", "0 bucket")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        joined = join_order_statuses(
+            status_flow.merge_orders(orders, orders).select("id", "user_id", "ts", "items"),
+            status_flow.merge_statuses(statuses, statuses).select("id", "status", "ts", "seq"),
+        )
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from ovenline.functions.time import in_period
 from ovenline.plans import jobs, streams
 from ovenline.sources.tables import read_table
-from ovenline.streaming import metrics
+from ovenline.streaming import metrics, status_flow
 from ovenline.streaming.sources import topic_folder_stream
 
 DRAIN = {"availableNow": True}
@@ -86,6 +87,20 @@ def test_order_flow_outputs_match_batch(spark, sf001, scratch):
     assert counts["status_history"] == jobs.orders_enriched_upsert(spark, sf001).count()
 
 
+def test_status_stream_ends_when_the_order_stream_fails(spark, sf0001, scratch):
+    """Without product changes no lines can be enriched; the status join, which runs beside, needs none."""
+    data_dir, root = _root(scratch, "no-products"), _root(scratch, "flow-half")
+    for name in ("order_feed", "status_feed"):
+        read_table(spark, sf0001, name).coalesce(1).write.parquet(f"{data_dir}/{name}.parquet")
+    with pytest.raises(StreamingQueryException):
+        streams.order_flow_restartable(spark, data_dir, root)
+    assert not spark.streams.active
+    assert status_flow.read_status_history(spark, root).count() == jobs.orders_enriched_upsert(spark, sf0001).count()
+    read_table(spark, sf0001, "product_changes").write.parquet(f"{data_dir}/product_changes.parquet")
+    counts = {row["output"]: row["rows"] for row in streams.order_flow_restartable(spark, data_dir, root).collect()}
+    assert counts["complete_orders"] == jobs.complete_orders(spark, sf0001).count()
+
+
 def test_order_stream_resumes_without_loss_or_repeats(spark, sf001, scratch):
     """The orders, lines and quarantine tables after a stop and restart equal one pass."""
     from ovenline.sources.feeds import ORDER_COLUMNS
