@@ -23,7 +23,7 @@ from corpus_pipeline import keep_known_languages, pack
 from ovenline.llm import language as language_module
 from ovenline.llm.archives import read_archives, write_archives
 from ovenline.llm.compression import LEARNED_FROM, judge_quality, learn_rule, measure
-from ovenline.llm.exact import drop_exact_duplicates, exact_duplicates, merged_runs
+from ovenline.llm.exact import digest_columns, digest_groups, drop_exact_duplicates, exact_duplicates, merged_runs
 from ovenline.llm.extraction import default_extractor, read_blocks
 from ovenline.llm.language import language, train_languages
 from ovenline.llm.packing import WordIds, pack_documents, plan, word_ids
@@ -214,6 +214,13 @@ def test_archives_keep_each_payload_of_a_repeated_id(spark):
     assert found == [("1", "response", "", same), ("2", "response", "", other), ("2", "revisit", "1", "")]
 
 
+def test_equal_payloads_meet_when_a_large_table_has_more_parts_than_runs(spark):
+    page = F.concat(F.lit("<p>page "), F.col("id") % 10, F.lit("</p>")).alias("payload")
+    pages = spark.range(0, 60, numPartitions=7).select(F.col("id").alias("item_id"), *digest_columns(page))
+    found = digest_groups(pages, keep_largest=False, levels=1, fan_in=2).select("item_id", "keep_id", "group_size").collect()
+    assert sorted(map(tuple, found)) == [(n, n % 10, 6) for n in range(60)]
+
+
 def test_quality_keeps_prose_and_rejects_repetition_and_noise(spark):
     rng = random.Random(1)
     prose = " ".join("".join(rng.choice("eeeaaoinsrhldt") for _ in range(rng.randint(1, 9))) for _ in range(400))
